@@ -6,22 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.aggregate import tumble_averages
-from ..operators.decode import decode_observations, distinct_records, malformed_records
+from ..operators.decode import malformed_records
 from ..session import pin_utc
 from ..sources.tables import read_topic
-
-OBSERVATION_TOPIC = "weather_data"
-ALERT_TOPIC = "alert_messages"
-
-
-def observations(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    """Decoded observation messages, one row per delivered (partition, offset).
-
-    ``columns`` limits the decoded fields kept (the record id is always kept).
-    """
-    pin_utc(spark)
-    decoded = decode_observations(read_topic(spark, tables_dir, OBSERVATION_TOPIC), dedupe=False)
-    return distinct_records(decoded, columns) if columns else distinct_records(decoded)
+from .common import ALERT_TOPIC, OBSERVATION_TOPIC, observations
 
 
 def observation_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
