@@ -1,0 +1,104 @@
+"""A keyed table kept as committed versions in a folder.
+
+Each commit writes a complete new version into its own, never-reused data folder
+and then creates one small commit file naming it. Creating the commit file is the
+atomic step (it fails if the file exists), so readers see either the old or the
+new version, and a writer that dies before committing leaves the table unchanged.
+The commit file also carries the id of the micro-batch that produced it plus any
+positions the job must resume from, which makes replaying a batch a no-op.
+
+Paths go through Hadoop's FileSystem API, so the folder may live on any
+filesystem the cluster mounts (HDFS, object stores, local disk in tests).
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_COMMITS = "_commits"
+
+
+class KeyedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    # Hadoop filesystem access -------------------------------------------------
+    def _hpath(self, path: str):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _fs(self):
+        conf = self.spark._jsc.hadoopConfiguration()
+        return self._hpath(self.path).getFileSystem(conf)
+
+    def _commit_files(self) -> list[str]:
+        fs = self._fs()
+        folder = self._hpath(f"{self.path}/{_COMMITS}")
+        if not fs.exists(folder):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(folder)]
+        return sorted(n for n in names if n.endswith(".json"))
+
+    def _read_text(self, path: str) -> str:
+        fs = self._fs()
+        stream = fs.open(self._hpath(path))
+        try:
+            reader = self.spark._jvm.java.io.BufferedReader(self.spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            lines = []
+            line = reader.readLine()
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            return "\n".join(lines)
+        finally:
+            stream.close()
+
+    def _create_text(self, path: str, text: str) -> None:
+        fs = self._fs()
+        out = fs.create(self._hpath(path), False)
+        try:
+            out.write(bytearray(text.encode("utf-8")))
+        finally:
+            out.close()
+
+    # Public API ---------------------------------------------------------------
+    def last_commit(self) -> dict | None:
+        """The latest commit record, or None for a table never written."""
+        files = self._commit_files()
+        if not files:
+            return None
+        return json.loads(self._read_text(f"{self.path}/{_COMMITS}/{files[-1]}"))
+
+    def commits(self) -> list[dict]:
+        return [json.loads(self._read_text(f"{self.path}/{_COMMITS}/{f}")) for f in self._commit_files()]
+
+    def read(self) -> DataFrame:
+        """The current version (an empty frame with the table schema if never written)."""
+        commit = self.last_commit()
+        if commit is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(commit["data"])
+
+    def new_folder(self, kind: str) -> str:
+        """A fresh folder inside the table for data that a later commit will name."""
+        return f"{self.path}/{kind}/{uuid.uuid4().hex}"
+
+    def commit(self, state: DataFrame, batch_id: int | None = None, **extra) -> dict:
+        """Write ``state`` as the next version and commit it atomically."""
+        previous = self.last_commit()
+        version = 0 if previous is None else previous["version"] + 1
+        data = self.new_folder("data")
+        state.select(*[f.name for f in self.schema.fields]).write.parquet(data)
+        record = {"version": version, "batch_id": batch_id, "data": data, **extra}
+        self._create_text(f"{self.path}/{_COMMITS}/{version:020d}.json", json.dumps(record))
+        return record
+
+    def has_batch(self, batch_id: int) -> bool:
+        """True when a commit for this micro-batch (or a later one) exists."""
+        commit = self.last_commit()
+        return commit is not None and commit.get("batch_id") is not None and commit["batch_id"] >= batch_id

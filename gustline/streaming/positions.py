@@ -1,0 +1,37 @@
+"""Per-partition topic positions committed with a table, for exactly-once merges.
+
+A topic delivers each partition in offset order. The table's commit records, per
+topic partition, the greatest offset already merged; a later batch keeps only
+records beyond it, so a redelivered record (a replayed batch, or a copy with the
+same partition and offset) is never counted twice. The positions are one number
+per topic partition, so they stay small however much data flows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_POSITION_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("_merged_up_to", T.LongType())])
+
+
+def beyond_positions(records: DataFrame, positions: dict[str, int]) -> DataFrame:
+    """Records past the committed offset of their partition."""
+    if not positions:
+        return records
+    spark = records.sparkSession
+    marks = spark.createDataFrame([(int(p), int(o)) for p, o in positions.items()], _POSITION_SCHEMA)
+    joined = records.join(F.broadcast(marks), "partition", "left")
+    return joined.where(F.col("_merged_up_to").isNull() | (F.col("offset") > F.col("_merged_up_to"))).drop("_merged_up_to")
+
+
+def advance_positions(positions: dict[str, int], records: DataFrame) -> dict[str, int]:
+    """Positions after merging ``records``: the greatest offset seen per partition."""
+    out = dict(positions)
+    for row in records.groupBy("partition").agg(F.max("offset").alias("o")).collect():
+        if row["partition"] is None or row["o"] is None:
+            continue
+        key = str(row["partition"])
+        out[key] = max(out.get(key, -1), int(row["o"]))
+    return out
