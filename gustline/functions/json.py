@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A JSON number, or text that spells a plain decimal number ("12.5", "-3", "1e5").
-_NUMBER_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Spark renders a JSON number read into a text field as a plain decimal or in Java's
+# exponent form ("1.0E-4"); text fields must spell a plain decimal ("12.5", "-3").
+_NUMBER_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+|[0-9]\.[0-9]+E-?[0-9]+)$"
 _BLANK = r"^\s*$"
 
 
