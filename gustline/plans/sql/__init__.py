@@ -7,9 +7,25 @@ for the decoding queries, so every report decodes exactly as documented there.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
-_SHARED = ("decoded_observations", "decoded_alerts")
+_SHARED = ("decoded_observations", "decoded_alerts", "enriched_alerts", "accepted_alerts", "alert_write_history")
+_OFFSET_TEXT = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2}|Z)"
+
+
+def _offset_time(col: str, mode: str) -> str:
+    """SQL for ``yyyy-MM-ddTHH:mm:ss`` plus ``±HH:MM`` or ``Z``: the UTC instant, or the local reading."""
+    local = f"try_strptime(substr({col}, 1, 19), '%Y-%m-%dT%H:%M:%S')"
+    if mode == "wall":
+        shifted = local
+    else:
+        minutes = (
+            f"(CASE WHEN substr({col}, 20) = 'Z' THEN 0 ELSE (CASE WHEN substr({col}, 20, 1) = '-' THEN -1 ELSE 1 END)"
+            f" * (substr({col}, 21, 2)::INT * 60 + substr({col}, 24, 2)::INT) END)"
+        )
+        shifted = f"({local} - {minutes} * INTERVAL 1 MINUTE)"
+    return f"(CASE WHEN regexp_full_match({col}, '{_OFFSET_TEXT}') THEN {shifted} END)"
 
 
 def reference_sql(name: str) -> str:
@@ -18,7 +34,7 @@ def reference_sql(name: str) -> str:
         marker = "{{" + shared + "}}"
         if marker in text:
             text = text.replace(marker, reference_sql(shared))
-    return text
+    return re.sub(r"\{\{(instant|wall):([A-Za-z_\"]+)\}\}", lambda m: _offset_time(m.group(2), m.group(1)), text)
 
 
 def available() -> list[str]:

@@ -30,6 +30,10 @@ CASES = [
     (ingest.coordinate_conflicts, "shared_coordinates"),
     (ingest.alert_count_per_city, "alert_counts"),
     (observation_reports.unknown_cities, "unnamed_cities"),
+    (alerts.alert_enrich, "enriched_alerts"),
+    (alerts.conform_alerts, "alert_rejections"),
+    (alerts.latest_alert_per_key, "last_alert_writes"),
+    (alerts.alert_changes_per_day, "alert_changes_by_day"),
 ]
 
 
@@ -46,3 +50,11 @@ def test_native_changes_match_reference(spark, sf001):
     expected = run_duckdb(reference_sql("stored_alert_changes"), sf001)
     result = alerts.change_capture(spark, sf001, update_style="native").select("op", "alert_id")
     assert_same_rows(result, expected, ["op", "alert_id"])
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_write_history_matches_reference(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    expected = run_duckdb(reference_sql("alert_write_history"), folder)
+    result = alerts.change_history(spark, folder).select("alert_id", "partition", "offset", "event_time", "op")
+    assert_same_rows(result, expected, ["alert_id", "partition", "offset", "event_time", "op"])
