@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # exponent form ("1.0E-4"); text fields must spell a plain decimal ("12.5", "-3").
 _NUMBER_TEXT = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+|[0-9]\.[0-9]+E-?[0-9]+)$"
 _BLANK = r"^\s*$"
+# One complete JSON value that is not an object (the parser accepts trailing text, so check the shape).
+_WHOLE_NON_OBJECT = r'(?s)^\s*(\[.*\]|".*"|null|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*$'
 
 
 def is_json_object(text: Column) -> Column:
@@ -22,7 +24,8 @@ def json_kind(text: Column) -> Column:
         F.when(text.isNull(), F.lit("empty"))
         .when(is_json_object(text), F.lit("object"))
         .when(text.rlike(_BLANK), F.lit("empty"))
-        .when(F.try_parse_json(text).isNull(), F.lit("not_json"))
+        .when(text.rlike(r"^\s*\{"), F.lit("not_json"))
+        .when(F.try_parse_json(text).isNull() | ~text.rlike(_WHOLE_NON_OBJECT), F.lit("not_json"))
         .otherwise(F.lit("not_object"))
     )
 
