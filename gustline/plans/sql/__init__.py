@@ -10,7 +10,15 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_SHARED = ("decoded_observations", "decoded_alerts", "enriched_alerts", "accepted_alerts", "alert_write_history")
+_SHARED = (
+    "decoded_observations",
+    "decoded_alerts",
+    "enriched_alerts",
+    "accepted_alerts",
+    "alert_write_history",
+    "last_alert_writes",
+    "resolved_stations",
+)
 _OFFSET_TEXT = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2}|Z)"
 
 

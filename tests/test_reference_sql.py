@@ -34,6 +34,18 @@ CASES = [
     (alerts.conform_alerts, "alert_rejections"),
     (alerts.latest_alert_per_key, "last_alert_writes"),
     (alerts.alert_changes_per_day, "alert_changes_by_day"),
+    (ingest.station_sharing, "stations_shared"),
+    (ingest.observation_flatten, "flattened_observations"),
+    (ingest.ingest_alerts, "alert_feature_messages"),
+    (observation_reports.stale_observations, "stale_readings"),
+    (observation_reports.observation_time_averages, "observed_time_averages"),
+    (alert_reports.alert_lifecycle, "alert_lifecycles"),
+    (alert_reports.alert_downgrades, "downgraded_alerts"),
+    (alert_reports.alert_episodes, "alert_poll_runs"),
+    (alert_reports.active_alerts_by_city_hour, "alerts_in_force_by_hour"),
+    (alert_reports.early_ended_alerts, "alerts_ended_early"),
+    (alert_reports.multi_city_alerts, "alerts_sent_to_many_cities"),
+    (alerts.stale_active_flags, "stale_stored_flags"),
 ]
 
 
@@ -58,3 +70,10 @@ def test_write_history_matches_reference(spark, data_root, tables):
     expected = run_duckdb(reference_sql("alert_write_history"), folder)
     result = alerts.change_history(spark, folder).select("alert_id", "partition", "offset", "event_time", "op")
     assert_same_rows(result, expected, ["alert_id", "partition", "offset", "event_time", "op"])
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_station_resolution_matches_reference(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    expected = run_duckdb(reference_sql("resolved_stations"), folder)
+    assert_same_rows(ingest.station_resolution(spark, folder), expected, ["city_key", "station_id", "lat", "lon"])
