@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Spark renders a JSON number read into a text field as a plain decimal or in Java's
 # exponent form ("1.0E-4"); text fields must spell a plain decimal ("12.5", "-3").
@@ -34,3 +35,18 @@ def lenient_number(raw_text: Column) -> Column:
     """A field read as raw JSON text -> DOUBLE: JSON numbers and plain-decimal text, else NULL."""
     return F.when(raw_text.rlike(_NUMBER_TEXT), raw_text.try_cast("double"))
 
+
+
+def parse_objects(df: DataFrame, text: Column, schema: StructType, probe: list[str], keep: list[str], out: str = "m") -> DataFrame:
+    """Rows of ``df`` whose text is one JSON object, with the object parsed by ``schema`` into ``out``.
+
+    Each text is parsed once. A syntax error makes ``from_json`` return only NULL
+    fields, so a row where any ``probe`` field is set is a complete object; only
+    rows with every probe field NULL (``{}``, junk, non-objects) are checked again
+    in full. The filter runs in a generator over the parsed column, which keeps
+    the optimizer from copying the parse into a separate filter.
+    """
+    parsed = df.select(*keep, text.alias("_text"), F.from_json(text, schema).alias(out))
+    seen = F.coalesce(*[F.col(out)[f] for f in probe]).isNotNull()
+    whole = F.col("_text").rlike(r"\}\s*$") & (seen | F.json_object_keys(F.col("_text")).isNotNull())
+    return parsed.select(*keep, F.explode(F.when(whole, F.array(F.col(out)))).alias(out))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.json import is_json_object, json_kind, lenient_number
+from ..functions.json import json_kind, lenient_number, parse_objects
 from ..schemas import ALERT_FIELDS, ALERT_WIRE_SCHEMA, OBSERVATION_NUMBER_FIELDS, OBSERVATION_WIRE_SCHEMA
 
 RECORD_ID = ["partition", "offset"]
@@ -31,15 +31,16 @@ def distinct_records(records: DataFrame, columns: list[str] | None = None) -> Da
     return records.select(*keep).distinct()
 
 
+# Text fields nearly every message carries; used to recognise complete objects cheaply.
+_OBSERVATION_PROBE = ["station_id", "fetched_at", "observation_time"]
+_ALERT_PROBE = ["id", "city", "fetched_at"]
+
+
 def decode_observations(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Topic records -> observation rows with the declared 15 fields (location flattened)."""
-    text = F.col("value").cast("string")
-    parsed = records.where(is_json_object(text)).select(
-        "partition",
-        "offset",
-        "timestamp",
-        F.col("key").cast("string").alias("key"),
-        F.from_json(text, OBSERVATION_WIRE_SCHEMA).alias("m"),
+    keyed = records.select("partition", "offset", "timestamp", F.col("key").cast("string").alias("key"), "value")
+    parsed = parse_objects(
+        keyed, F.col("value").cast("string"), OBSERVATION_WIRE_SCHEMA, _OBSERVATION_PROBE, ["partition", "offset", "timestamp", "key"]
     )
     out = parsed.select(
         "partition",
@@ -62,14 +63,9 @@ def decode_observations(records: DataFrame, dedupe: bool = True) -> DataFrame:
 
 def decode_alerts(records: DataFrame, dedupe: bool = True) -> DataFrame:
     """Topic records -> alert rows with the declared 15 text fields."""
-    text = F.col("value").cast("string")
-    out = records.where(is_json_object(text)).select(
-        "partition",
-        "offset",
-        "timestamp",
-        F.col("key").cast("string").alias("key"),
-        F.from_json(text, ALERT_WIRE_SCHEMA).alias("m"),
-    ).select("partition", "offset", "timestamp", "key", *[F.col(f"m.{f}").alias(f) for f in ALERT_FIELDS])
+    keyed = records.select("partition", "offset", "timestamp", F.col("key").cast("string").alias("key"), "value")
+    parsed = parse_objects(keyed, F.col("value").cast("string"), ALERT_WIRE_SCHEMA, _ALERT_PROBE, ["partition", "offset", "timestamp", "key"])
+    out = parsed.select("partition", "offset", "timestamp", "key", *[F.col(f"m.{f}").alias(f) for f in ALERT_FIELDS])
     return distinct_records(out) if dedupe else out
 
 
