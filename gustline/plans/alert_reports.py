@@ -138,9 +138,8 @@ def active_alerts_by_city_hour(spark: SparkSession, tables_dir: str, as_of=None)
     last_hour = bucket_start(F.col("expires") - F.expr("INTERVAL 1 MICROSECOND"), MICROS_PER_HOUR)
     spans = spans.withColumn("_from", first_hour).withColumn("_to", last_hour).where(F.col("_from") <= F.col("_to"))
     hours = spans.select("city", "alert_id", "severity_level", F.explode(F.sequence("_from", "_to", _hour())).alias("hour"))
-    return hours.groupBy("city", "hour").agg(
-        F.count_distinct("alert_id").alias("active_alerts"), F.max("severity_level").alias("max_severity_level")
-    )
+    # (city, alert_id) pairs are unique here, so counting rows counts distinct alerts.
+    return hours.groupBy("city", "hour").agg(F.count(F.lit(1)).alias("active_alerts"), F.max("severity_level").alias("max_severity_level"))
 
 
 def early_ended_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

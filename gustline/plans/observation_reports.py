@@ -39,11 +39,19 @@ def late_observations(spark: SparkSession, tables_dir: str, tolerance_seconds: f
 
 
 def duplicate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages sent more than once (same key and value bytes, new offsets)."""
+    """Messages sent more than once (same key and value bytes, new offsets).
+
+    Values are grouped by their SHA-256 digest and length instead of the bytes
+    themselves, so the shuffle carries 40 bytes per record rather than whole
+    message bodies; equal digests of equal length stand for equal bytes.
+    """
     pin_utc(spark)
-    records = distinct_records(read_topic(spark, tables_dir, OBSERVATION_TOPIC), ["key", "value", "timestamp"])
+    topic = read_topic(spark, tables_dir, OBSERVATION_TOPIC).select(
+        *RECORD_ID, "key", "timestamp", F.sha2(F.col("value"), 256).alias("digest"), F.length("value").alias("size")
+    )
+    records = distinct_records(topic, ["key", "digest", "size", "timestamp"])
     first = F.min(F.struct("partition", "offset", "timestamp"))
-    groups = records.groupBy("key", "value").agg(F.count(F.lit(1)).alias("copies"), first.alias("f"))
+    groups = records.groupBy("key", "digest", "size").agg(F.count(F.lit(1)).alias("copies"), first.alias("f"))
     return groups.where(F.col("copies") >= 2).select(
         F.col("key").cast("string").alias("key"),
         "copies",
@@ -109,8 +117,9 @@ def unknown_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.lit(ALERT_TOPIC).alias("source"), F.col("city").alias("name")
     )
     named = obs_keys.unionByName(alert_cities).where(F.col("name").isNotNull())
+    counts = named.groupBy("source", "name").agg(F.count(F.lit(1)).alias("records"))
     known = read_table(spark, tables_dir, "locations").select(F.col("city_key").alias("name"))
-    return named.join(known, "name", "left_anti").groupBy("source", "name").agg(F.count(F.lit(1)).alias("records"))
+    return counts.join(known, "name", "left_anti").select("source", "name", "records")
 
 
 def station_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,11 +154,12 @@ def observation_gaps(spark: SparkSession, tables_dir: str, max_gap_minutes: floa
     )
 
 
-def approx_temperature_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_temperature_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile temperature per city and UTC day of arrival.
 
-    ``percentile_approx`` keeps a bounded sketch per group (rank error about n / accuracy)
-    and merges sketches map-side, so no group is ever gathered in one place.
+    ``percentile_approx`` keeps a bounded sketch per group (rank error at most
+    n / accuracy, well inside 1% of n) and merges sketches map-side, so no group
+    is ever gathered in one place.
     """
     rows = observations(spark, tables_dir, ["timestamp", "city", "temperature_c"])
     rows = rows.where(F.col("city").isNotNull() & F.col("temperature_c").isNotNull())
