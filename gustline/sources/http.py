@@ -11,12 +11,14 @@ again on every action or task retry, callers should write the responses out once
 from __future__ import annotations
 
 import datetime as dt
+import sys
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -65,6 +67,8 @@ def fetch_urls(
     partitions: int | None = None,
 ) -> DataFrame:
     """Add ``status``, ``body``, ``error`` and ``fetched_at`` to every row of ``urls``."""
+    # Ship this module's functions with the task, so executors need no installed copy of the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     send = transport or urllib_transport
     hdrs = dict(DEFAULT_HEADERS if headers is None else headers)
     out_schema = T.StructType(urls.schema.fields + RESPONSE_FIELDS)
