@@ -23,10 +23,19 @@ _COMMITS = "_commits"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    """A keyed table in ``path`` with the given schema.
+
+    With ``partition_of`` (a function from the table's rows to a text column),
+    rows are stored per partition value and a commit may rewrite only the
+    partitions it touches; the commit file maps every partition value to the
+    folder holding its current rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, partition_of=None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.partition_of = partition_of
 
     # Hadoop filesystem access -------------------------------------------------
     def _hpath(self, path: str):
@@ -77,12 +86,41 @@ class KeyedTable:
     def commits(self) -> list[dict]:
         return [json.loads(self._read_text(f"{self.path}/{_COMMITS}/{f}")) for f in self._commit_files()]
 
-    def read(self) -> DataFrame:
-        """The current version (an empty frame with the table schema if never written)."""
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+    def read(self, partitions: list[str] | None = None) -> DataFrame:
+        """The current version (empty if never written), optionally only some partitions."""
         commit = self.last_commit()
         if commit is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(commit["data"])
+            return self._empty()
+        if "parts" not in commit:
+            return self.spark.read.schema(self.schema).parquet(commit["data"])
+        parts = commit["parts"]
+        paths = [parts[p] for p in (parts if partitions is None else partitions) if p in parts]
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else self._empty()
+
+    def commit_partitions(self, rows: DataFrame, touched: list[str], batch_id: int | None = None, replace: bool = False, **extra) -> dict:
+        """Write the new rows of the ``touched`` partitions and commit; other partitions stay as they are.
+
+        With ``replace`` the committed table holds only the touched partitions.
+        """
+        previous = self.last_commit()
+        version = 0 if previous is None else previous["version"] + 1
+        data = self.new_folder("data")
+        cols = [f.name for f in self.schema.fields]
+        rows.select(*cols, self.partition_of(rows).alias("_part")).write.partitionBy("_part").parquet(data)
+        parts = {} if (replace or previous is None) else dict(previous.get("parts", {}))
+        fs = self._fs()
+        for value in touched:
+            folder = f"{data}/_part={value}"
+            if fs.exists(self._hpath(folder)):
+                parts[value] = folder
+            else:
+                parts.pop(value, None)
+        record = {"version": version, "batch_id": batch_id, "parts": parts, **extra}
+        self._create_text(f"{self.path}/{_COMMITS}/{version:020d}.json", json.dumps(record))
+        return record
 
     def new_folder(self, kind: str) -> str:
         """A fresh folder inside the table for data that a later commit will name."""
