@@ -46,6 +46,7 @@ CASES = [
     (alert_reports.early_ended_alerts, "alerts_ended_early"),
     (alert_reports.multi_city_alerts, "alerts_sent_to_many_cities"),
     (alerts.stale_active_flags, "stale_stored_flags"),
+    (alerts.alert_activity_modes, "activity_under_both_readings"),
 ]
 
 
