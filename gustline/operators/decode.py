@@ -20,13 +20,12 @@ RECORD_ID = ["partition", "offset"]
 def distinct_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (partition, offset): redelivered copies are identical, keep one.
 
-    With ``columns``, only those columns (plus the record id) are kept and the
-    copies are removed by a plain ``distinct`` on them: identical copies agree on
-    every column, the shuffle carries only what the caller needs, and the
-    aggregation stays a hash aggregate.
+    Identical copies agree on every column, so a plain ``distinct`` removes them
+    exactly and stays a hash aggregate. With ``columns``, only those columns (plus
+    the record id) are kept first, so the shuffle carries only what the caller needs.
     """
     if columns is None:
-        return records.dropDuplicates(RECORD_ID)
+        return records.distinct()
     keep = RECORD_ID + [c for c in columns if c not in RECORD_ID]
     return records.select(*keep).distinct()
 

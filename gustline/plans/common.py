@@ -68,7 +68,9 @@ def snapshot(spark: SparkSession, tables_dir: str, snapshot_id: int) -> DataFram
     """One state of the stored alerts table (18 columns, one row per alert_id)."""
     pin_utc(spark)
     rows = read_table(spark, tables_dir, SNAPSHOTS).where(F.col("snapshot_id") == snapshot_id)
-    return rows.select(*ALERT_STORED_COLUMNS).dropDuplicates(["alert_id"])
+    # Rows of one state that share an alert_id are copies, so removing whole-row duplicates leaves one per key.
+    # Partitioning by the key first lets the duplicate removal and later joins on alert_id share one shuffle.
+    return rows.select(*ALERT_STORED_COLUMNS).repartition("alert_id").distinct()
 
 
 def snapshot_time(spark: SparkSession, tables_dir: str, snapshot_id: int):

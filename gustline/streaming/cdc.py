@@ -27,9 +27,9 @@ class TableChangeCapture:
         self.update_style = update_style
 
     def capture(self, state: DataFrame) -> dict:
-        """Publish the changes from the saved position to ``state`` and save ``state`` as the new position."""
+        """Publish the changes from the saved position to ``state`` (one row per key) and save it as the new position."""
         last = self.position.last_commit()
-        current = state.select(*ALERT_STORED_COLUMNS).dropDuplicates(KEYS)
+        current = state.select(*ALERT_STORED_COLUMNS)
         if last is None:
             phase, published = 1, 0
             changes = snapshot_as_creates(current, KEYS, ALERT_STORED_COLUMNS)
