@@ -154,6 +154,32 @@ def observation_gaps(spark: SparkSession, tables_dir: str, max_gap_minutes: floa
     )
 
 
+def daily_city_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and UTC day of arrival: lowest and highest temperature, strongest gust, and the records behind them."""
+    rows = observations(spark, tables_dir, ["timestamp", "city", "temperature_c", "wind_gust_kmh"])
+    return rows.groupBy("city", utc_date(F.col("timestamp")).alias("day")).agg(
+        F.min("temperature_c").alias("min_temperature_c"),
+        F.max("temperature_c").alias("max_temperature_c"),
+        F.max("wind_gust_kmh").alias("max_wind_gust_kmh"),
+        F.count(F.lit(1)).alias("records"),
+    )
+
+
+def observation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per location and UTC day of fetch: observation polls, successful ones and the share that succeeded.
+
+    A poll succeeds when it returned status 200 with a JSON object body; locations
+    with failing stations show up with a low share long before their data goes stale.
+    """
+    pin_utc(spark)
+    responses = read_table(spark, tables_dir, "observation_responses")
+    ok = F.coalesce((F.col("status") == 200) & is_json_object(F.col("body")), F.lit(False))
+    daily = responses.groupBy("city_key", utc_date(F.col("fetched_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("polls"), F.count(F.when(ok, 1)).alias("successful")
+    )
+    return daily.withColumn("success_share", F.col("successful") / F.col("polls"))
+
+
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile temperature per city and UTC day of arrival.
 
@@ -170,9 +196,11 @@ def approx_temperature_quantiles(spark: SparkSession, tables_dir: str, accuracy:
 
 __all__ = [
     "approx_temperature_quantiles",
+    "daily_city_extremes",
     "duplicate_observations",
     "late_observations",
     "latest_reading_per_city",
+    "observation_coverage",
     "observation_gaps",
     "observation_time_averages",
     "present_weather_frequency",

@@ -47,6 +47,8 @@ CASES = [
     (alert_reports.multi_city_alerts, "alerts_sent_to_many_cities"),
     (alerts.stale_active_flags, "stale_stored_flags"),
     (alerts.alert_activity_modes, "activity_under_both_readings"),
+    (observation_reports.daily_city_extremes, "city_extremes"),
+    (observation_reports.observation_coverage, "poll_coverage"),
 ]
 
 
