@@ -49,6 +49,8 @@ CASES = [
     (alerts.alert_activity_modes, "activity_under_both_readings"),
     (observation_reports.daily_city_extremes, "city_extremes"),
     (observation_reports.observation_coverage, "poll_coverage"),
+    (ingest.request_urls, "location_request_urls"),
+    (observation_reports.station_mismatches, "station_mismatch_records"),
 ]
 
 
@@ -80,3 +82,36 @@ def test_station_resolution_matches_reference(spark, data_root, tables):
     folder = os.path.join(data_root, tables)
     expected = run_duckdb(reference_sql("resolved_stations"), folder)
     assert_same_rows(ingest.station_resolution(spark, folder), expected, ["city_key", "station_id", "lat", "lon"])
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_upsert_merge_matches_reference(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    expected = run_duckdb(reference_sql("merged_alert_table"), folder)
+    result = alerts.alert_upsert_merge(spark, folder, now="2030-01-01 00:00:00")
+    assert_same_rows(result, expected, list(expected.columns))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_changelog_replay_rebuilds_the_later_state(spark, data_root, tables):
+    from gustline.plans.common import snapshot
+
+    folder = os.path.join(data_root, tables)
+    rebuilt = alerts.changelog_replay(spark, folder)
+    later = snapshot(spark, folder, 2)
+    assert rebuilt.count() == later.count()
+    assert rebuilt.exceptAll(later).count() == 0 and later.exceptAll(rebuilt).count() == 0
+
+
+def test_clusters_on_the_feed_match_union_find(spark, sf001):
+    from gustline.plans.common import alerts as decoded
+
+    from .test_sequence_graph import _components
+
+    pairs = decoded(spark, sf001, ["id", "city"]).where("id is not null and city is not null").select("city", "id").distinct().collect()
+    expect = _components([(r["city"], r["id"]) for r in pairs])
+    got = {r["city"]: (r["cluster"], r["cluster_size"]) for r in alert_reports.alert_city_clusters(spark, sf001).collect()}
+    sizes = {}
+    for label in expect.values():
+        sizes[label] = sizes.get(label, 0) + 1
+    assert got == {c: (label, sizes[label]) for c, label in expect.items()}
