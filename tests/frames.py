@@ -21,8 +21,10 @@ TABLES = [
 ]
 
 
-def run_duckdb(sql: str, tables_dir: str) -> pd.DataFrame:
+def run_duckdb(sql: str, tables_dir: str, extra: dict[str, pd.DataFrame] | None = None) -> pd.DataFrame:
     con = duckdb.connect()
+    for name, frame in (extra or {}).items():
+        con.register(name, frame)
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(tables_dir, f"{t}.parquet")
