@@ -22,6 +22,7 @@ from ..operators.changelog import SPLIT, change_capture
 from ..operators.decode import RECORD_ID, decode_alerts
 from ..operators.upsert import upsert_merge
 from ..schemas import ALERT_FIELDS, ALERT_STORED_COLUMNS, ALERT_WRITTEN_COLUMNS, STORED_ALERT_SCHEMA
+from ..functions.timefmt import utc_date
 from ..sources.keyed_table import KeyedTable
 from ..sources.sinks import write_rejects
 from ..sources.tables import stream_topic
@@ -39,8 +40,17 @@ _ORDER_TYPE = T.StructType(
 TABLE_SCHEMA = T.StructType(STORED_ALERT_SCHEMA.fields + [T.StructField(ORDER_COL, _ORDER_TYPE)])
 
 
+def insert_day(rows: DataFrame) -> Column:
+    """The UTC day of a row's first insert: the partition the alerts table stores it in.
+
+    A key never changes partition (its insert time survives updates), and alerts
+    still being written were inserted recently, so a batch touches few partitions.
+    """
+    return F.coalesce(utc_date(F.col("insert_time")).cast("string"), F.lit("none"))
+
+
 def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, TABLE_SCHEMA)
+    return KeyedTable(spark, path, TABLE_SCHEMA, partition_of=insert_day)
 
 
 def read_alerts(table: KeyedTable) -> DataFrame:
@@ -95,12 +105,24 @@ class AlertsSink:
         if self.interrupt is not None:
             self.interrupt(stage, batch_id)
 
+    def _partitions_holding(self, writes: DataFrame) -> DataFrame:
+        """Stored rows of every partition holding a key the batch writes (empty on a rebuild).
+
+        Only the key and insert time are read to find those partitions; full rows
+        are read for them alone.
+        """
+        if self.rebuild or self.table.last_commit() is None:
+            return self.table.spark.createDataFrame([], TABLE_SCHEMA)
+        stored = self.table.read()
+        keys = stored.select("alert_id", insert_day(stored).alias("_p")).join(writes.select("alert_id"), "alert_id", "left_semi")
+        parts = sorted(r["_p"] for r in keys.select("_p").distinct().collect())
+        return self.table.read(parts)
+
     def __call__(self, batch: DataFrame, batch_id: int | None) -> None:
         if batch_id is not None and self.table.has_batch(batch_id):
             return
         spark = self.table.spark
         commit = {} if self.rebuild else (self.table.last_commit() or {})
-        previous = spark.createDataFrame([], TABLE_SCHEMA) if self.rebuild else self.table.read()
         positions = commit.get("positions", {})
         fresh = beyond_positions(batch.select(*RECORD_ID, "timestamp", "key", *ALERT_FIELDS), positions).distinct().persist()
         try:
@@ -109,7 +131,8 @@ class AlertsSink:
             rejects_folder = self.table.new_folder("rejects")
             write_rejects(rejected_alerts(enriched).withColumn("batch_id", F.lit(batch_id)), rejects_folder)
             self._checkpoint("rejects_written", batch_id)
-            writes = key_writes(accepted_alerts(enriched))
+            writes = key_writes(accepted_alerts(enriched)).persist()
+            previous = self._partitions_holding(writes)
             state = upsert_merge(
                 previous,
                 writes,
@@ -130,9 +153,11 @@ class AlertsSink:
                 extra["changes"] = commit.get("changes", []) + [changes_folder]
                 self._checkpoint("changes_written", batch_id)
             new_positions = advance_positions(positions, fresh)
+            touched = sorted(r["p"] for r in state.select(insert_day(state).alias("p")).distinct().collect())
             self._checkpoint("before_commit", batch_id)
-            self.table.commit(state, batch_id, positions=new_positions, **extra)
+            self.table.commit_partitions(state, touched, batch_id, replace=self.rebuild, positions=new_positions, **extra)
             state.unpersist()
+            writes.unpersist()
             enriched.unpersist()
         finally:
             fresh.unpersist()

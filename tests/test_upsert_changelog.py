@@ -129,3 +129,17 @@ def test_sequence_numbers_are_dense(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7 % 1000).alias("k"))
     seq = sequence_numbers(df, [F.col("k")], partitions=7).orderBy("k").collect()
     assert [r["seq"] for r in seq] == list(range(1, 1001))
+
+
+def test_batch_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+    table = alerts_table(spark, str(tmp_path / "alerts"))
+    sink = AlertsSink(table, F.lit(AS_OF).cast("timestamp"))
+    first = json.loads(_alert("x", fetched="2026-03-01T01:00:00.000001"))
+    second = dict(first, id="B", fetched_at="2026-03-05T01:00:00.000001")
+    sink(_decoded(spark, json.dumps(first), 0), 0)
+    before = table.last_commit()["parts"]
+    sink(_decoded(spark, json.dumps(second), 1), 1)
+    after = table.last_commit()["parts"]
+    assert after["2026-03-01"] == before["2026-03-01"]
+    assert set(after) == {"2026-03-01", "2026-03-05"}
+    assert sorted(r["alert_id"] for r in read_alerts(table).collect()) == ["A", "B"]
