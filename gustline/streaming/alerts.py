@@ -105,17 +105,20 @@ class AlertsSink:
         if self.interrupt is not None:
             self.interrupt(stage, batch_id)
 
-    def _partitions_holding(self, writes: DataFrame) -> DataFrame:
-        """Stored rows of every partition holding a key the batch writes (empty on a rebuild).
+    def _partitions_touched(self, writes: DataFrame, clock: Column) -> DataFrame:
+        """Stored rows of every partition the batch writes into (empty on a rebuild).
 
-        Only the key and insert time are read to find those partitions; full rows
-        are read for them alone.
+        That is the partitions holding keys the batch updates, plus the partitions
+        its new keys are inserted into (which may already hold other keys). Only the
+        key and insert time are read to find them; full rows are read for them alone.
         """
         if self.rebuild or self.table.last_commit() is None:
             return self.table.spark.createDataFrame([], TABLE_SCHEMA)
         stored = self.table.read()
-        keys = stored.select("alert_id", insert_day(stored).alias("_p")).join(writes.select("alert_id"), "alert_id", "left_semi")
-        parts = sorted(r["_p"] for r in keys.select("_p").distinct().collect())
+        known = stored.select("alert_id", insert_day(stored).alias("_p")).join(writes.select("alert_id"), "alert_id", "left_semi")
+        fresh = writes.join(known, "alert_id", "left_anti").select(F.coalesce(F.col("_first_write"), clock).alias("insert_time"))
+        days = known.select("_p").unionByName(fresh.select(insert_day(fresh).alias("_p"))).distinct()
+        parts = sorted(r["_p"] for r in days.collect())
         return self.table.read(parts)
 
     def __call__(self, batch: DataFrame, batch_id: int | None) -> None:
@@ -132,7 +135,7 @@ class AlertsSink:
             write_rejects(rejected_alerts(enriched).withColumn("batch_id", F.lit(batch_id)), rejects_folder)
             self._checkpoint("rejects_written", batch_id)
             writes = key_writes(accepted_alerts(enriched)).persist()
-            previous = self._partitions_holding(writes)
+            previous = self._partitions_touched(writes, clock)
             state = upsert_merge(
                 previous,
                 writes,

@@ -143,3 +143,13 @@ def test_batch_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert after["2026-03-01"] == before["2026-03-01"]
     assert set(after) == {"2026-03-01", "2026-03-05"}
     assert sorted(r["alert_id"] for r in read_alerts(table).collect()) == ["A", "B"]
+
+
+def test_new_key_in_an_existing_partition_keeps_its_neighbours(spark, tmp_path):
+    table = alerts_table(spark, str(tmp_path / "alerts"))
+    sink = AlertsSink(table, F.lit(AS_OF).cast("timestamp"))
+    first = json.loads(_alert("x", fetched="2026-03-01T01:00:00.000001"))
+    late = dict(first, id="C", fetched_at="2026-03-01T02:00:00.000001")
+    sink(_decoded(spark, json.dumps(first), 0), 0)
+    sink(_decoded(spark, json.dumps(late), 1), 1)
+    assert sorted(r["alert_id"] for r in read_alerts(table).collect()) == ["A", "C"]
