@@ -159,8 +159,10 @@ def early_ended_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "city", "t", F.lit(None).cast("string").alias("alert_id"), F.lit(1).alias("_kind")
     )
     probes = cands.select("city", (F.col("last_seen") + _hour()).alias("t"), "alert_id", F.lit(0).alias("_kind"))
-    w = Window.partitionBy("city").orderBy("t", "_kind").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    looked = polls.unionByName(probes).withColumn("_next", F.first(F.when(F.col("_kind") == 1, F.col("t")), ignorenulls=True).over(w))
+    # Walking each city's times backwards, the latest poll seen so far is the first poll at or after
+    # the current time; a running frame keeps this linear in the number of times.
+    w = Window.partitionBy("city").orderBy(F.desc("t"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    looked = polls.unionByName(probes).withColumn("_next", F.last(F.when(F.col("_kind") == 1, F.col("t")), ignorenulls=True).over(w))
     found = looked.where(F.col("_kind") == 0).select("city", "alert_id", F.col("_next").alias("next_seen"))
     out = cands.join(found, ["city", "alert_id"]).where(F.col("next_seen").isNotNull() & (F.col("next_seen") < F.col("expires")))
     return out.select("city", "alert_id", "last_seen", "expires", "next_seen")
