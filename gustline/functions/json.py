@@ -14,9 +14,18 @@ _BLANK = r"^\s*$"
 _WHOLE_NON_OBJECT = r'(?s)^\s*(\[.*\]|".*"|null|true|false|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?)\s*$'
 
 
+# JSON's white space characters.
+_JSON_SPACE = " \t\r\n"
+
+
+def ends_an_object(text: Column) -> Column:
+    """The text's last non-blank character closes an object (cheaper than a regex over the whole text)."""
+    return F.btrim(text, F.lit(_JSON_SPACE)).endswith("}")
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object (nothing but white space after it)."""
-    return F.json_object_keys(text).isNotNull() & text.rlike(r"\}\s*$")
+    return ends_an_object(text) & F.json_object_keys(text).isNotNull()
 
 
 def json_kind(text: Column) -> Column:
@@ -48,5 +57,5 @@ def parse_objects(df: DataFrame, text: Column, schema: StructType, probe: list[s
     """
     parsed = df.select(*keep, text.alias("_text"), F.from_json(text, schema).alias(out))
     seen = F.coalesce(*[F.col(out)[f] for f in probe]).isNotNull()
-    whole = F.col("_text").rlike(r"\}\s*$") & (seen | F.json_object_keys(F.col("_text")).isNotNull())
+    whole = ends_an_object(F.col("_text")) & (seen | F.json_object_keys(F.col("_text")).isNotNull())
     return parsed.select(*keep, F.explode(F.when(whole, F.array(F.col(out)))).alias(out))
