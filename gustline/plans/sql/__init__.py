@@ -18,6 +18,7 @@ _SHARED = (
     "alert_write_history",
     "last_alert_writes",
     "resolved_stations",
+    "flattened_observations",
 )
 _OFFSET_TEXT = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}([+-]\d{2}:\d{2}|Z)"
 

@@ -37,3 +37,12 @@ def test_alerts_with_weather_matches_reference(spark, data_root, tables):
     names = pd.DataFrame({"city_key": slugs, "city": [title_words(s) for s in slugs]})
     expected = run_duckdb(reference_sql("alerts_with_day_weather"), folder, {"slug_names": names})
     assert_same_rows(alert_reports.alerts_with_weather(spark, folder), expected, list(expected.columns))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_published_observations_match_reference(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    slugs = [r["city_key"] for r in ingest.location_names(spark, folder).collect()]
+    names = pd.DataFrame({"city_key": slugs, "city": [title_words(s) for s in slugs]})
+    expected = run_duckdb(reference_sql("published_observations"), folder, {"slug_names": names})
+    assert_same_rows(ingest.ingest_observations(spark, folder), expected, list(expected.columns))
