@@ -11,6 +11,7 @@ changelog always agree, also after a retried batch.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -129,7 +130,8 @@ class AlertsSink:
         positions = commit.get("positions", {})
         fresh = beyond_positions(batch.select(*RECORD_ID, "timestamp", "key", *ALERT_FIELDS), positions).distinct().persist()
         try:
-            clock = F.current_timestamp() if self.as_of is None else self.as_of
+            # One clock value per micro-batch, so every action of the batch sees the same time.
+            clock = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp") if self.as_of is None else self.as_of
             enriched = enrich_alerts(fresh, clock, self.offset_mode).persist()
             rejects_folder = self.table.new_folder("rejects")
             write_rejects(rejected_alerts(enriched).withColumn("batch_id", F.lit(batch_id)), rejects_folder)
