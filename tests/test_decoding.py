@@ -10,6 +10,7 @@ def _obs(spark, values):
 
 
 def test_number_and_text_rules(spark):
+    # Made-up messages for the test, including wrongly typed fields.
     values = [
         '{"temperature_c": 1.5, "station_id": "x"}',
         '{"station_id": "x"}',
@@ -34,6 +35,7 @@ def test_number_and_text_rules(spark):
 
 
 def test_lists_and_location(spark):
+    # Made-up messages for the test.
     values = [
         '{"present_weather": ["RA", null, 3], "location": {"city": "X", "latitude": "1.5", "longitude": 2}}',
         '{"present_weather": "RA", "location": "somewhere"}',
@@ -47,6 +49,7 @@ def test_lists_and_location(spark):
 
 
 def test_unparseable_records_are_skipped_and_quarantined(spark):
+    # Deliberately broken message values, made up for the test.
     values = ["junk", "", "   ", "null", "42", '[{"a":1}]', '{"a":', '"text"', "true", '{"a":1} junk', '{"ok": 1}']
     records = topic(spark, values)
     assert [r["offset"] for r in decode_observations(records).collect()] == [10]

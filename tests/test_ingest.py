@@ -23,7 +23,7 @@ def test_measurement_values_units_and_weather_codes(spark):
         _obs_body({"barometricPressure": {"value": 0}, "visibility": {"value": 0}}),
         _obs_body({"presentWeather": None}),
         json.dumps({"type": "Feature"}),
-        "<html>oops</html>",
+        "<html>oops</html>",  # a made-up non-JSON body
     ]
     rows = [("c", "S", "u", T, 200, b, None) for b in bodies] + [("c", "S", "u", T, 404, bodies[0], "HTTP 404")]
     out = flatten_observations(spark.createDataFrame(rows, RESP)).collect()
@@ -72,6 +72,7 @@ def test_alert_features_and_counts(spark):
     f1 = {"id": "A1", "properties": {"event": "Storm", "severity": "Severe"}}
     body = json.dumps({"type": "FeatureCollection", "features": [f1, {"id": "A2"}, f1]})
     empty = json.dumps({"type": "FeatureCollection", "features": []})
+    # The last body is deliberately truncated.
     rows = [("c", "u", T, 200, body, None), ("d", "u", T, 200, empty, None), ("e", "u", T, None, None, "timeout"), ("f", "u", T, 200, "{trunc", None)]
     responses = spark.createDataFrame(rows, "city_key string, url string, fetched_at timestamp, status int, body string, error string")
     msgs = alert_features(responses).collect()
