@@ -17,6 +17,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.alerts import accepted_alerts, enrich_alerts, latest_per_key, rejected_alerts, write_order
 from ..operators.changelog import SPLIT, change_capture
@@ -168,7 +169,7 @@ class AlertsSink:
             fresh.unpersist()
 
 
-def run_alerts_stream(
+def start_alerts_stream(
     spark: SparkSession,
     topic_folder: str,
     table_path: str,
@@ -179,19 +180,40 @@ def run_alerts_stream(
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     interrupt: Callable[[str, int], None] | None = None,
-) -> KeyedTable:
-    """Read the alert topic as a stream from its earliest record and keep the alerts table.
+    trigger_interval: str | None = "10 seconds",
+) -> StreamingQuery:
+    """Start the alerts job on the alert topic, read from its earliest record.
 
     ``as_of`` defaults to the processing time of each micro-batch, as a live job
-    judges activity when it writes. Runs until all available records are merged.
+    judges activity when it writes. With ``trigger_interval`` the query keeps
+    running; with ``None`` it merges everything available and stops.
     """
     records = stream_topic(spark, topic_folder, file_glob, max_files_per_trigger)
     decoded = decode_alerts(records, dedupe=False)
-    table = alerts_table(spark, table_path)
-    sink = AlertsSink(table, as_of, offset_mode, changelog_style, interrupt)
-    query = decoded.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    sink = AlertsSink(alerts_table(spark, table_path), as_of, offset_mode, changelog_style, interrupt)
+    writer = decoded.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_alerts_stream(
+    spark: SparkSession,
+    topic_folder: str,
+    table_path: str,
+    checkpoint: str,
+    as_of: Column | None = None,
+    offset_mode: str = "instant",
+    changelog_style: str | None = None,
+    file_glob: str = "*.parquet",
+    max_files_per_trigger: int | None = None,
+    interrupt: Callable[[str, int], None] | None = None,
+) -> KeyedTable:
+    """Run the alerts job until every available record is merged, then return the table."""
+    query = start_alerts_stream(
+        spark, topic_folder, table_path, checkpoint, as_of, offset_mode, changelog_style, file_glob, max_files_per_trigger, interrupt, None
+    )
     query.awaitTermination()
-    return table
+    return alerts_table(spark, table_path)
 
 
 def backfill_alerts(
@@ -203,4 +225,13 @@ def backfill_alerts(
     return table
 
 
-__all__ = ["SPLIT", "AlertsSink", "alerts_table", "backfill_alerts", "read_alerts", "read_alert_changes", "run_alerts_stream"]
+__all__ = [
+    "SPLIT",
+    "AlertsSink",
+    "alerts_table",
+    "backfill_alerts",
+    "read_alerts",
+    "read_alert_changes",
+    "run_alerts_stream",
+    "start_alerts_stream",
+]

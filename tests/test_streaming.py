@@ -64,3 +64,21 @@ def test_restart_resumes_without_recounting(spark, tmp_path):
     table = run_averages_stream(spark, folder, table_path, ckpt, max_files_per_trigger=1)
     got = {r["window_start"]: r["avg_temperature_c"] for r in read_averages(table).collect()}
     assert got[dt.datetime(2024, 1, 2)] == (2 + 4 + 6) / 3
+
+
+def test_live_stream_picks_up_new_segments(spark, tmp_path):
+    from gustline.streaming.averages import averages_table, start_averages_stream
+
+    folder = str(tmp_path / "topic")
+    _write_batches(spark, folder)
+    query = start_averages_stream(spark, folder, str(tmp_path / "table"), str(tmp_path / "ckpt"), trigger_interval="1 second")
+    try:
+        query.processAllAvailable()
+        extra = topic(spark, [json.dumps({"temperature_c": 9.0, "location": {"city": "C"}})], keys=["c"], start_offset=100,
+                      times=[dt.datetime(2024, 1, 3, 0, 0, 0)])
+        extra.coalesce(1).write.mode("append").parquet(folder)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = {r["window_start"]: r["avg_temperature_c"] for r in read_averages(averages_table(spark, str(tmp_path / "table"))).collect()}
+    assert got[dt.datetime(2024, 1, 3)] == 9.0 and len(got) == 3
