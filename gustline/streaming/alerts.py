@@ -130,14 +130,17 @@ class AlertsSink:
         commit = {} if self.rebuild else (self.table.last_commit() or {})
         positions = commit.get("positions", {})
         fresh = beyond_positions(batch.select(*RECORD_ID, "timestamp", "key", *ALERT_FIELDS), positions).distinct().persist()
+        cached = [fresh]
         try:
             # One clock value per micro-batch, so every action of the batch sees the same time.
             clock = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp") if self.as_of is None else self.as_of
             enriched = enrich_alerts(fresh, clock, self.offset_mode).persist()
+            cached.append(enriched)
             rejects_folder = self.table.new_folder("rejects")
             write_rejects(rejected_alerts(enriched).withColumn("batch_id", F.lit(batch_id)), rejects_folder)
             self._checkpoint("rejects_written", batch_id)
             writes = key_writes(accepted_alerts(enriched)).persist()
+            cached.append(writes)
             previous = self._partitions_touched(writes, clock)
             state = upsert_merge(
                 previous,
@@ -148,6 +151,7 @@ class AlertsSink:
                 order_col=ORDER_COL,
                 batch_insert_time="_first_write",
             ).persist()
+            cached.append(state)
             extra = {"rejects": commit.get("rejects", []) + [rejects_folder]}
             if self.changelog_style:
                 touched = writes.select("alert_id")
@@ -162,11 +166,9 @@ class AlertsSink:
             touched = sorted(r["p"] for r in state.select(insert_day(state).alias("p")).distinct().collect())
             self._checkpoint("before_commit", batch_id)
             self.table.commit_partitions(state, touched, batch_id, replace=self.rebuild, positions=new_positions, **extra)
-            state.unpersist()
-            writes.unpersist()
-            enriched.unpersist()
         finally:
-            fresh.unpersist()
+            for frame in cached:
+                frame.unpersist()
 
 
 def start_alerts_stream(
