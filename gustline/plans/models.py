@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.aggregate import tumble_averages
+from ..session import shared_root
 from .common import alerts, observations
 
 # Severity classes the classifier learns, after trimming and title-casing the raw value.
@@ -46,8 +47,10 @@ def alert_severity_classifier(spark: SparkSession, tables_dir: str, test_percent
         .where(F.col("severity").isin(SEVERITY_CLASSES))
         .distinct()
         .withColumn("split", F.when(_held_out(F.col("alert_id"), test_percent), F.lit("test")).otherwise(F.lit("train")))
-        .persist()
     )
+    # Fitting reads the versions several times; write them once to the shared folder.
+    shared_root(spark)
+    versions = versions.checkpoint()
     indexer = StringIndexer(inputCol="severity", outputCol="label", handleInvalid="keep")
     pipeline = Pipeline(
         stages=[
@@ -89,7 +92,8 @@ def temperature_nowcast(spark: SparkSession, tables_dir: str, lags: int = 3, tes
     lagged = daily
     for k in range(1, lags + 1):
         lagged = lagged.withColumn(f"lag{k}", F.lag("t", k).over(w))
-    lagged = lagged.withColumn("_last_day", F.max("window_start").over(Window.partitionBy("city"))).persist()
+    shared_root(spark)
+    lagged = lagged.withColumn("_last_day", F.max("window_start").over(Window.partitionBy("city"))).checkpoint()
     cutoff = lagged.agg(F.max("window_start").alias("m")).first()["m"]
     feature_cols = [f"lag{k}" for k in range(1, lags + 1)]
     complete = lagged.where(F.col(f"lag{lags}").isNotNull())
@@ -119,5 +123,4 @@ def temperature_nowcast(spark: SparkSession, tables_dir: str, lags: int = 3, tes
         F.lit(errors["model_mae"]).cast("double").alias("model_mae_held_out"),
         F.lit(errors["persistence_mae"]).cast("double").alias("persistence_mae_held_out"),
     )
-    lagged.unpersist()
     return out
