@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.json import is_json_object
 from ..functions.timefmt import parse_offset_time, parse_utc_text, seconds_between, utc_date
-from ..operators.aggregate import tumble_averages
+from ..operators.aggregate import averages_from_sums, partial_sums, tumble_averages
+from ..schemas import AVERAGED_MEASURES
 from ..operators.decode import RECORD_ID, decode_alerts, distinct_records
 from ..operators.ingest import resolve_stations
 from ..operators.sequence import running_max_before, with_previous
@@ -180,6 +181,23 @@ def observation_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.withColumn("success_share", F.col("successful") / F.col("polls"))
 
 
+def rolling_week_city_averages(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
+    """Per city and UTC day with records: means over the ``days`` days ending that day (arrival time).
+
+    Means are exact over the records of the whole span (daily sums and counts are
+    added up, not daily means averaged). The range window runs per city over at most
+    one row per day, so its size grows with time, not with the number of records.
+    """
+    rows = observations(spark, tables_dir, ["timestamp", "city"] + _AVERAGE_INPUT[1:]).where(F.col("city").isNotNull())
+    daily = partial_sums(rows.withColumn("day", utc_date(F.col("timestamp"))), ["city", "day"])
+    span = Window.partitionBy("city").orderBy(F.unix_date("day")).rangeBetween(-(days - 1), 0)
+    sums = [c for src, _ in AVERAGED_MEASURES for c in (f"sum_{src}", f"n_{src}")]
+    rolled = daily.select("city", "day", *[F.sum(c).over(span).alias(c) for c in sums])
+    return averages_from_sums(rolled, ["city", "day"]).select(
+        "city", "day", *[F.col(out).alias(f"week_{out}") for _, out in AVERAGED_MEASURES]
+    )
+
+
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate 10th, 50th and 90th percentile temperature per city and UTC day of arrival.
 
@@ -204,6 +222,7 @@ __all__ = [
     "observation_gaps",
     "observation_time_averages",
     "present_weather_frequency",
+    "rolling_week_city_averages",
     "stale_observations",
     "station_daily_averages",
     "station_mismatches",

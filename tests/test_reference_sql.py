@@ -51,6 +51,7 @@ CASES = [
     (observation_reports.observation_coverage, "poll_coverage"),
     (ingest.request_urls, "location_request_urls"),
     (observation_reports.station_mismatches, "station_mismatch_records"),
+    (observation_reports.rolling_week_city_averages, "rolling_week_means"),
 ]
 
 
