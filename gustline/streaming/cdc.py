@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.changelog import SPLIT, change_capture, envelope_json, flatten_images, sequence_numbers, snapshot_as_creates
 from ..schemas import ALERT_STORED_COLUMNS, STORED_ALERT_SCHEMA
+from ..session import shared_root
 from ..sources.keyed_table import KeyedTable
 
 KEYS = ["alert_id"]
@@ -36,7 +37,9 @@ class TableChangeCapture:
         else:
             phase, published = last["phase"] + 1, last["published"]
             changes = change_capture(self.position.read(), current, KEYS, ALERT_STORED_COLUMNS, self.update_style)
-        numbered = sequence_numbers(changes.withColumn("phase", F.lit(phase)), [F.col("alert_id"), F.col("pos")])
+        # Numbering reads its input three times; compute the changes once.
+        shared_root(self.spark)
+        numbered = sequence_numbers(changes.withColumn("phase", F.lit(phase)).checkpoint(), [F.col("alert_id"), F.col("pos")])
         envelopes = numbered.select(
             F.col("phase").cast("int").alias("phase"),
             (F.col("seq") + F.lit(published)).cast("long").alias("seq"),
