@@ -36,6 +36,7 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_of = partition_of
+        self._known_version: int | None = None
 
     # Hadoop filesystem access -------------------------------------------------
     def _hpath(self, path: str):
@@ -45,13 +46,35 @@ class KeyedTable:
         conf = self.spark._jsc.hadoopConfiguration()
         return self._hpath(self.path).getFileSystem(conf)
 
-    def _commit_files(self) -> list[str]:
-        fs = self._fs()
-        folder = self._hpath(f"{self.path}/{_COMMITS}")
-        if not fs.exists(folder):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(folder)]
-        return sorted(n for n in names if n.endswith(".json"))
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/{_COMMITS}/{version:020d}.json"
+
+    def _exists(self, version: int) -> bool:
+        return self._fs().exists(self._hpath(self._commit_path(version)))
+
+    def _latest_version(self) -> int | None:
+        """The newest committed version, found without listing the commit folder.
+
+        Versions are consecutive from 0, so an exponential then binary search over
+        existence checks finds the newest in O(log n) calls; afterwards each call only
+        steps forward from the last version seen.
+        """
+        if self._known_version is None:
+            if not self._exists(0):
+                return None
+            low, high = 0, 1
+            while self._exists(high):
+                low, high = high, high * 2
+            while high - low > 1:
+                mid = (low + high) // 2
+                if self._exists(mid):
+                    low = mid
+                else:
+                    high = mid
+            self._known_version = low
+        while self._exists(self._known_version + 1):
+            self._known_version += 1
+        return self._known_version
 
     def _read_text(self, path: str) -> str:
         fs = self._fs()
@@ -78,13 +101,13 @@ class KeyedTable:
     # Public API ---------------------------------------------------------------
     def last_commit(self) -> dict | None:
         """The latest commit record, or None for a table never written."""
-        files = self._commit_files()
-        if not files:
-            return None
-        return json.loads(self._read_text(f"{self.path}/{_COMMITS}/{files[-1]}"))
+        version = self._latest_version()
+        return None if version is None else json.loads(self._read_text(self._commit_path(version)))
 
     def commits(self) -> list[dict]:
-        return [json.loads(self._read_text(f"{self.path}/{_COMMITS}/{f}")) for f in self._commit_files()]
+        """Every commit record, oldest first."""
+        version = self._latest_version()
+        return [] if version is None else [json.loads(self._read_text(self._commit_path(v))) for v in range(version + 1)]
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
@@ -119,7 +142,7 @@ class KeyedTable:
             else:
                 parts.pop(value, None)
         record = {"version": version, "batch_id": batch_id, "parts": parts, **extra}
-        self._create_text(f"{self.path}/{_COMMITS}/{version:020d}.json", json.dumps(record))
+        self._create_text(self._commit_path(version), json.dumps(record))
         return record
 
     def new_folder(self, kind: str) -> str:
@@ -133,7 +156,7 @@ class KeyedTable:
         data = self.new_folder("data")
         state.select(*[f.name for f in self.schema.fields]).write.parquet(data)
         record = {"version": version, "batch_id": batch_id, "data": data, **extra}
-        self._create_text(f"{self.path}/{_COMMITS}/{version:020d}.json", json.dumps(record))
+        self._create_text(self._commit_path(version), json.dumps(record))
         return record
 
     def has_batch(self, batch_id: int) -> bool:

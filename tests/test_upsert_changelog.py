@@ -153,3 +153,19 @@ def test_new_key_in_an_existing_partition_keeps_its_neighbours(spark, tmp_path):
     sink(_decoded(spark, json.dumps(first), 0), 0)
     sink(_decoded(spark, json.dumps(late), 1), 1)
     assert sorted(r["alert_id"] for r in read_alerts(table).collect()) == ["A", "C"]
+
+
+def test_latest_commit_is_found_without_listing(spark, tmp_path):
+    from gustline.sources.keyed_table import KeyedTable
+
+    schema = "k string"
+    from pyspark.sql import types as T
+
+    table = KeyedTable(spark, str(tmp_path / "t"), T.StructType([T.StructField("k", T.StringType())]))
+    assert table.last_commit() is None
+    for i in range(13):
+        table.commit(spark.createDataFrame([(f"v{i}",)], schema), batch_id=i)
+    fresh = KeyedTable(spark, str(tmp_path / "t"), T.StructType([T.StructField("k", T.StringType())]))
+    assert fresh.last_commit()["version"] == 12 and fresh.has_batch(12) and not fresh.has_batch(13)
+    assert [c["batch_id"] for c in fresh.commits()] == list(range(13))
+    assert [r["k"] for r in fresh.read().collect()] == ["v12"]
