@@ -104,6 +104,19 @@ class KeyedTable:
         version = self._latest_version()
         return None if version is None else json.loads(self._read_text(self._commit_path(version)))
 
+    def folders(self, kind: str) -> list[str]:
+        """The ``kind`` folders (rejects, changes, ...) named by the commits since the last rebuild.
+
+        Each commit names only its own batch's folders, so commit records stay small
+        however long a stream runs; readers collect them here.
+        """
+        out: list[str] = []
+        for commit in self.commits():
+            if commit.get("rebuild"):
+                out = []
+            out.extend(commit.get(kind, []))
+        return out
+
     def commits(self) -> list[dict]:
         """Every commit record, oldest first."""
         version = self._latest_version()

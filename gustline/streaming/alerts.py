@@ -60,19 +60,14 @@ def read_alerts(table: KeyedTable) -> DataFrame:
     return table.read().select(*ALERT_STORED_COLUMNS)
 
 
-def _committed_folders(table: KeyedTable, kind: str) -> list[str]:
-    commit = table.last_commit() or {}
-    return list(commit.get(kind, []))
-
-
 def read_alert_rejects(table: KeyedTable) -> DataFrame | None:
-    folders = _committed_folders(table, "rejects")
+    folders = table.folders("rejects")
     return table.spark.read.parquet(*folders) if folders else None
 
 
 def read_alert_changes(table: KeyedTable) -> DataFrame | None:
     """The published changelog: every committed batch's net row changes."""
-    folders = _committed_folders(table, "changes")
+    folders = table.folders("changes")
     return table.spark.read.parquet(*folders) if folders else None
 
 
@@ -152,7 +147,7 @@ class AlertsSink:
                 batch_insert_time="_first_write",
             ).persist()
             cached.append(state)
-            extra = {"rejects": commit.get("rejects", []) + [rejects_folder]}
+            extra = {"rejects": [rejects_folder], "rebuild": self.rebuild}
             if self.changelog_style:
                 touched = writes.select("alert_id")
                 before = previous.join(touched, "alert_id", "left_semi").select(*ALERT_STORED_COLUMNS)
@@ -160,7 +155,7 @@ class AlertsSink:
                 changes = change_capture(before, after, ["alert_id"], ALERT_STORED_COLUMNS, self.changelog_style)
                 changes_folder = self.table.new_folder("changes")
                 changes.withColumn("batch_id", F.lit(batch_id)).write.parquet(changes_folder)
-                extra["changes"] = commit.get("changes", []) + [changes_folder]
+                extra["changes"] = [changes_folder]
                 self._checkpoint("changes_written", batch_id)
             new_positions = advance_positions(positions, fresh)
             touched = sorted(r["p"] for r in state.select(insert_day(state).alias("p")).distinct().collect())

@@ -53,15 +53,14 @@ class TableChangeCapture:
         folder = self.position.new_folder("changelog")
         envelopes.write.parquet(folder)
         count = self.spark.read.parquet(folder).count()
-        log = (last or {}).get("changelog", []) + [folder]
-        return self.position.commit(current, None, phase=phase, published=published + count, changelog=log)
+        return self.position.commit(current, None, phase=phase, published=published + count, changelog=[folder])
 
     def changelog(self) -> DataFrame:
         """Every published change message, in publication order by ``seq``."""
-        commit = self.position.last_commit()
-        if commit is None:
+        folders = self.position.folders("changelog")
+        if not folders:
             raise ValueError("nothing captured yet")
-        return self.spark.read.parquet(*commit["changelog"])
+        return self.spark.read.parquet(*folders)
 
 
 def flattened(changelog: DataFrame) -> DataFrame:
