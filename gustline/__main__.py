@@ -19,6 +19,7 @@ from .session import build_session
 
 
 def resolve(name: str):
+    """The ``gustline`` function a dotted ``module.function`` name refers to."""
     module_name, _, func = name.rpartition(".")
     if not module_name or not func:
         raise SystemExit(f"expected module.function under gustline, got {name!r}")
@@ -30,6 +31,7 @@ def resolve(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the named job and write its result."""
     parser = argparse.ArgumentParser(prog="gustline", description=__doc__.split("\n")[0])
     parser.add_argument("job", help="module.function under gustline, e.g. plans.jobs.weather_avg_job")
     parser.add_argument("tables_dir", help="folder with one Parquet file per input table")

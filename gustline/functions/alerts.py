@@ -10,6 +10,7 @@ KEPT_SEVERITIES = ["Moderate", "Severe", "Extreme"]
 
 
 def is_kept_severity(severity: Column) -> Column:
+    """True for exactly Moderate, Severe or Extreme; NULL and every other spelling are dropped."""
     return F.coalesce(severity.isin(KEPT_SEVERITIES), F.lit(False))
 
 

@@ -29,12 +29,15 @@ def coordinate_text(value: Column) -> Column:
 
 
 def point_url(lat: Column, lon: Column, base: str = DEFAULT_BASE_URL) -> Column:
+    """The grid-point lookup URL of a location."""
     return F.concat(F.lit(f"{base}/points/"), coordinate_text(lat), F.lit(","), coordinate_text(lon))
 
 
 def active_alerts_url(lat: Column, lon: Column, base: str = DEFAULT_BASE_URL) -> Column:
+    """The active-alerts URL for a location's point."""
     return F.concat(F.lit(f"{base}/alerts/active?point="), coordinate_text(lat), F.lit(","), coordinate_text(lon))
 
 
 def latest_observation_url(station_id: Column, base: str = DEFAULT_BASE_URL) -> Column:
+    """The latest-observation URL of a station."""
     return F.concat(F.lit(f"{base}/stations/"), station_id, F.lit("/observations/latest"))

@@ -17,6 +17,7 @@ WINDOW_SIZES = {"1 day": MICROS_PER_DAY, "1 hour": MICROS_PER_HOUR}
 
 
 def window_micros(size: str | int) -> int:
+    """A window size ('1 day', '1 hour' or microseconds) in microseconds."""
     if isinstance(size, int):
         return size
     try:

@@ -74,6 +74,7 @@ def reject_reason(rows: DataFrame) -> Column:
 
 
 def with_reject_reason(enriched: DataFrame) -> DataFrame:
+    """Enriched rows with their ``reject_reason`` column."""
     return enriched.withColumn("reject_reason", reject_reason(enriched))
 
 

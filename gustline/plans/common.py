@@ -74,5 +74,6 @@ def snapshot(spark: SparkSession, tables_dir: str, snapshot_id: int) -> DataFram
 
 
 def snapshot_time(spark: SparkSession, tables_dir: str, snapshot_id: int):
+    """When a stored-table state was taken."""
     row = read_table(spark, tables_dir, SNAPSHOTS).where(F.col("snapshot_id") == snapshot_id).agg(F.max("taken_at").alias("t")).first()
     return row["t"]

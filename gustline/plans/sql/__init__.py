@@ -38,6 +38,7 @@ def _offset_time(col: str, mode: str) -> str:
 
 
 def reference_sql(name: str) -> str:
+    """The SQL of ``<name>.sql`` with shared queries and offset-time macros expanded."""
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
     for shared in _SHARED:
         marker = "{{" + shared + "}}"
@@ -47,4 +48,5 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of all reference SQL files."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

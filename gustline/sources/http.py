@@ -29,6 +29,7 @@ Transport = Callable[[str, dict, float], tuple[int, str]]
 
 
 def urllib_transport(url: str, headers: dict, timeout: float) -> tuple[int, str]:
+    """GET with the standard library; HTTP error statuses are returned, transport errors raised."""
     request = urllib.request.Request(url, headers=headers)
     try:
         with urllib.request.urlopen(request, timeout=timeout) as resp:

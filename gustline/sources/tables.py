@@ -10,6 +10,7 @@ from ..schemas import TOPIC_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Where input table ``name`` lives under ``tables_dir``."""
     return os.path.join(tables_dir, f"{name}.parquet")
 
 

@@ -52,6 +52,7 @@ def insert_day(rows: DataFrame) -> Column:
 
 
 def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored alerts table, partitioned by day of first insert."""
     return KeyedTable(spark, path, TABLE_SCHEMA, partition_of=insert_day)
 
 
@@ -61,6 +62,7 @@ def read_alerts(table: KeyedTable) -> DataFrame:
 
 
 def read_alert_rejects(table: KeyedTable) -> DataFrame | None:
+    """Every refused alert row the job has committed, with its reason (None if there are none)."""
     folders = table.folders("rejects")
     return table.spark.read.parquet(*folders) if folders else None
 
