@@ -23,6 +23,7 @@ KEYS = ["alert_id"]
 
 class TableChangeCapture:
     """Publishes a table's changes to a changelog, resuming from a durably saved position."""
+
     def __init__(self, spark: SparkSession, path: str, update_style: str = SPLIT):
         self.spark = spark
         self.position = KeyedTable(spark, path, STORED_ALERT_SCHEMA)
