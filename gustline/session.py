@@ -35,17 +35,20 @@ def pin_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``. Only when
-    the session names none (a local run) do we create one and register it, so
-    later calls in the same session reuse it.
+    This is the folder named by ``spark.checkpoint.dir``. A local session may leave it
+    unset: it gets a temporary folder, registered as its checkpoint folder so that later
+    calls find it. A cluster session must name one, because its executors and its driver
+    see each other's files nowhere else.
     """
-    configured = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get(_CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not configured:
+        master = context.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="gustline-")
-        spark.conf.set(_CHECKPOINT_KEY, configured)
-        spark.sparkContext.setCheckpointDir(configured)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
