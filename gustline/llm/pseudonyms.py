@@ -19,7 +19,7 @@ from math import isqrt
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegerType, MapType, StringType
+from pyspark.sql.types import IntegerType, MapType, StringType, StructField, StructType
 
 from .bpe import chunks
 
@@ -209,5 +209,5 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFra
             yield pa.RecordBatch.from_arrays([*columns, counts], [*names, "private_values"])
 
     kept = docs.select(*names)
-    schema = kept.schema.add("private_values", MapType(StringType(), IntegerType()))
+    schema = StructType([*kept.schema.fields, StructField("private_values", MapType(StringType(), IntegerType()))])
     return kept.mapInArrow(replace, schema)
