@@ -1,9 +1,9 @@
-"""Connected components of a bipartite node-link graph by label propagation.
+"""Connected components by stars.
 
-Nodes (cities) are linked through links (alerts). Each round, a link takes the
-smallest label of its nodes and a node the smallest label of its links; this
-repeats until no node changes label. Every round is two shuffles over the edge
-list, and labels are cut from their lineage after each round.
+Every round points each node at the smallest node it knows: first the larger neighbours of a node, then
+the smaller ones. Paths shorten to stars, so the number of rounds grows with the logarithm of the longest
+path, and an edge list is all that is ever held. Each round's edges are written to the shared folder, so a
+lost executor costs no more than one round.
 """
 
 from __future__ import annotations
@@ -11,23 +11,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import shared_root
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``edges`` (node, link) -> (node, label) with label = the smallest node of its component."""
-    spark = edges.sparkSession
-    shared_root(spark)
-    edges = edges.select("node", "link").distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        link_labels = edges.join(labels, "node").groupBy("link").agg(F.min("label").alias("link_label"))
-        proposed = edges.join(link_labels, "link").groupBy("node").agg(F.min("link_label").alias("proposed"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"), F.col("label").alias("_old")
-        ).checkpoint()
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+from ..session import new_run_folder
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``edges`` (a, b) -> (node, root): every node of an edge with the smallest node that it can reach."""
+    spark, folder = edges.sparkSession, new_run_folder(edges.sparkSession, "components")
+    linked = edges.where("a IS NOT NULL AND b IS NOT NULL")
+    nodes = linked.select(F.col("a").alias("node")).union(linked.select("b")).distinct()
+    current, turn, before = linked.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")), 0, None
+    while True:
+        current.distinct().write.parquet(f"{folder}/{turn}")
+        current = spark.read.parquet(f"{folder}/{turn}")
+        state = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return nodes.join(current.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left").select(
+                "node", F.coalesce("root", "node").alias("root")
+            )
+        turn, before = turn + 1, state
+        both = current.union(current.select("v", "u"))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger.distinct().write.parquet(f"{folder}/{turn}-larger")
+        larger = spark.read.parquet(f"{folder}/{turn}-larger")
+        least = larger.groupBy("u").agg(F.min("v").alias("m"))
+        current = larger.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``edges`` (node, link) -> (node, label) with label = the smallest node of its component.
+
+    Nodes are connected when they share a link. Each is paired with the smallest node of its links, so no
+    pairs within a link are enumerated.
+    """
+    edges = edges.select("node", "link").distinct()
+    smallest = edges.groupBy("link").agg(F.min("node").alias("b"))
+    roots = component_roots(edges.join(smallest, "link").select(F.col("node").alias("a"), "b"))
+    return roots.select("node", F.col("root").alias("label"))

@@ -72,3 +72,9 @@ def test_connected_components_match_union_find(spark):
     edges += [("lonely", "l-none")]
     got = {r["node"]: r["label"] for r in connected_components(spark.createDataFrame(edges, "node string, link string")).collect()}
     assert got == _components(edges)
+
+
+def test_components_of_a_long_chain(spark):
+    edges = [(f"n{i:04d}", f"l{i}") for i in range(400)] + [(f"n{i + 1:04d}", f"l{i}") for i in range(400)]
+    rows = connected_components(spark.createDataFrame(edges, "node string, link string")).collect()
+    assert len(rows) == 401 and {r["label"] for r in rows} == {"n0000"}
