@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_folder
-from .skew import join_groups
+from .skew import join_groups, matching_rows
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -85,17 +85,5 @@ def deduplicate(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
 
 def drop_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay by ``deduplicate``, with all their columns."""
-    folder = new_run_folder(index.spark, "exact-kept")
-    decided = deduplicate(docs, index, id_col, text_col)
-    decided.groupBy(F.col(id_col).alias("_id"), F.col("digest").alias("_digest")).agg(
-        F.max("kept").alias("_kept"), F.count("*").alias("_rows")
-    ).where("_kept").write.parquet(folder)
-    chosen = index.spark.read.parquet(folder)
-    joined = docs.withColumn("_digest", text_digest(F.col(text_col))).join(
-        chosen.withColumnRenamed("_digest", "_chosen"), F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_chosen"))
-    )
-    once = joined.where("_rows = 1").select(*docs.columns)
-    if chosen.where("_rows > 1").isEmpty():
-        return once
-    # Rows that share id and text: whichever comes first stands for them.
-    return once.unionByName(joined.where("_rows > 1").dropDuplicates(["_id", "_digest"]).select(*docs.columns))
+    kept = deduplicate(docs, index, id_col, text_col).where("kept")
+    return matching_rows(docs, kept.select(F.col(id_col).alias("id"), F.col("digest").alias("key")), id_col, text_digest(F.col(text_col)))

@@ -10,6 +10,7 @@ among pieces of the same length, so nothing but counts ever leaves the executors
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -73,25 +74,30 @@ def plan(counts: np.ndarray, capacity: int, rounds: int = 16, rate: float = 2.0)
 def best_fit(counts: np.ndarray, capacity: int) -> list[Group]:
     """Longest first, each piece into the fullest sequence that still has room; equal sequences move together."""
     open_by_room: dict[int, list[tuple[int, list]]] = {}
+    rooms: list[int] = []  # keys of open_by_room in order
     for n in np.flatnonzero(counts)[::-1].tolist():
         todo = int(counts[n])
         while todo:
-            room = min((r for r in open_by_room if r >= n), default=None)
-            if room is None:
+            at = bisect_left(rooms, n)
+            if at == len(rooms):
                 each = min(capacity // n, todo)
                 times, entries, after = todo // each, [(n, each)], capacity - n * each
                 todo -= times * each
             else:
+                room = rooms[at]
                 have, entries = open_by_room[room].pop()
                 each = min(room // n, max(1, todo // have))
                 times = min(have, todo // each)
                 if times < have:
                     open_by_room[room].append((have - times, entries))
                 elif not open_by_room[room]:
-                    del open_by_room[room]
+                    del open_by_room[room], rooms[at]
                 entries, after = [*entries, (n, each)], room - n * each
                 todo -= times * each
-            open_by_room.setdefault(after, []).append((times, entries))
+            if after not in open_by_room:
+                open_by_room[after] = []
+                insort(rooms, after)
+            open_by_room[after].append((times, entries))
     return [group for some in open_by_room.values() for group in some]
 
 

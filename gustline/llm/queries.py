@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_folder
 from ..sources.tables import read_table
-from . import exact_dedup, packing, pseudonyms, tokens, url_filter
+from . import exact_dedup, near_duplicates, packing, pseudonyms, tokens, toxicity, url_filter
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,3 +41,18 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is wanted, by rule or by the character models that the rules train."""
     pages = read_table(spark, tables_dir, "pages")
     return url_filter.judge_urls(pages, ["example.net/en/", "org/fr/"], ["net/", "example.com/de/"])
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; a quarter of the labels, marked held_out, is never learnt from."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(4)) == 2
+    model = toxicity.train(*toxicity.labelled_texts(docs, labels.where(~held_out)))
+    scored = toxicity.score_documents(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their three-word shingles, directly or through others."""
+    found = near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -1,10 +1,12 @@
-"""Joins that stay even when one group holds a large share of all rows."""
+"""Joins between documents and what was decided about them, also when one group holds a large share of all rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_run_folder
+
 #: A group with this share of all rows counts as large; so there are at most 1 / share of them.
 LARGE_SHARE = 0.001
 
@@ -22,3 +24,19 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     spread = rows.join(hot, key)
     rest = rows.join(hot.select(key), key, "left_anti").join(groups.where(~large), key)
     return spread.unionByName(rest)
+
+
+def matching_rows(docs: DataFrame, chosen: DataFrame, id_col: str, key: Column) -> DataFrame:
+    """The rows of ``docs`` that are ``chosen``, by id and by a ``key`` made from their text.
+
+    ``chosen`` has the columns id and key. Of rows that agree in both, one is returned.
+    """
+    spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "chosen")
+    chosen.select(F.col("id").alias("_id"), F.col("key").alias("_key")).distinct().write.parquet(folder)
+    chosen = spark.read.parquet(folder)
+    keyed = docs.withColumns({"_own_key": key, "_own_id": F.col(id_col)})
+    found = keyed.join(chosen, F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own_key") == F.col("_key")), "left_semi")
+    ids = docs.groupBy(id_col).count().where("count > 1").limit(1)
+    if not ids.isEmpty():  # ids repeat, so rows may too
+        found = found.dropDuplicates(["_own_id", "_own_key"])
+    return found.select(*docs.columns)
