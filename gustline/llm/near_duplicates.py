@@ -9,7 +9,8 @@ full sets, and links join documents into components.
 
 Nothing grows with the square of a group. Equal sets are one class from the start. Within a bucket, all
 members are compared with one of them, which joins a large group of true copies at once. Only buckets that
-still hold several components go on: small ones compare their members, large ones are cut by further bands.
+still hold several components go on: small ones compare their members, those of large ones get a longer sketch
+with wider bands, which parts all but the most similar.
 """
 
 from __future__ import annotations
@@ -28,10 +29,10 @@ from .bpe import chunks
 from .skew import join_groups, matching_rows
 from .words import mix, runs, word_hashes
 
-#: Bands and coordinates in a band: sets of similarity 0.8 share no band once in twenty million cases.
-BANDS, ROWS = 32, 4
-COORDINATES = BANDS * ROWS
-#: Buckets with up to so many classes compare their members directly; larger ones are cut by further bands.
+#: Coordinates in a band and number of bands, of the first sketch and of those for crowded buckets. In the first, sets
+#: of similarity 0.8 share no band once in twenty million cases.
+SKETCHES = [(4, 32), (8, 64), (16, 256)]
+#: Buckets with up to so many classes compare their members directly.
 SMALL_BUCKET = 16
 
 
@@ -40,27 +41,27 @@ def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(runs(words, min(size, len(words)))) if len(words) else np.empty(0, np.uint64)
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """The sketch of a set that is not empty."""
-    filled = np.full(COORDINATES, np.uint64(2**64 - 1))
-    together = max(1, 2 * COORDINATES // len(shingles))  # rounds past the last needed change nothing
-    for first in range(0, COORDINATES, together):
-        turns = np.arange(first, min(first + together, COORDINATES), dtype=np.uint64)[:, None]
+def sketch(shingles: np.ndarray, size: int) -> np.ndarray:
+    """``size`` coordinates for a set that is not empty."""
+    filled = np.full(size, np.uint64(2**64 - 1))
+    together = max(1, 2 * size // len(shingles))  # rounds past the last needed change nothing
+    for first in range(0, size, together):
+        turns = np.arange(first, min(first + together, size), dtype=np.uint64)[:, None]
         hashes = mix(shingles + (turns + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
         values = (turns << np.uint64(48)) | (hashes >> np.uint64(16))
-        np.minimum.at(filled, (hashes % np.uint64(COORDINATES)).astype(np.int64).ravel(), values.ravel())
+        np.minimum.at(filled, (hashes % np.uint64(size)).astype(np.int64).ravel(), values.ravel())
         if filled.max() < np.uint64(2**64 - 1):
             return filled
     for place in np.flatnonzero(filled == np.uint64(2**64 - 1)).tolist():
-        hashes = mix(shingles + np.uint64((COORDINATES + place + 1) * 0x9E3779B97F4A7C15 % 2**64))
-        filled[place] = np.uint64((COORDINATES + place) << 48) | (hashes.min() >> np.uint64(16))
+        hashes = mix(shingles + np.uint64((size + place + 1) * 0x9E3779B97F4A7C15 % 2**64))
+        filled[place] = np.uint64((size + place) << 48) | (hashes.min() >> np.uint64(16))
     return filled
 
 
-def bands(filled: np.ndarray) -> np.ndarray:
-    """One hash for each band of a sketch."""
-    hashes = np.arange(BANDS, dtype=np.uint64)
-    for column in filled.reshape(BANDS, ROWS).T:
+def bands(shingles: np.ndarray, rows: int, count: int) -> np.ndarray:
+    """One hash for each of ``count`` bands of ``rows`` coordinates."""
+    hashes = np.arange(count, dtype=np.uint64)
+    for column in sketch(shingles, rows * count).reshape(count, rows).T:
         hashes = mix(hashes * np.uint64(5) + column)
     return hashes
 
@@ -77,7 +78,7 @@ def _documents(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFr
             hashes, counts = word_hashes(texts)
             sets = [shingle_set(w, size) for w in np.split(hashes, np.cumsum(counts)[:-1])]
             digests = [_digest(s.tobytes()) if len(s) else None for s in sets]
-            found = [bands(sketch(s)).view(np.int64) if len(s) else None for s in sets]
+            found = [bands(s, *SKETCHES[0]).view(np.int64) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), rows.column(2), pa.array(digests, pa.binary()), pa.array([len(s) for s in sets], pa.int64()), pa.array(found, pa.list_(pa.int64()))],
                 ["id", "text_hash", "class", "n", "bands"],
@@ -101,6 +102,22 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("class", "text").mapInArrow(collect, "class binary, shingles binary").groupBy("class").agg(F.first("shingles").alias("shingles"))
 
 
+def _further_bands(open_classes: DataFrame, sets: DataFrame, rows: int, count: int) -> DataFrame:
+    """Buckets of a longer sketch."""
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [bands(np.frombuffer(x.as_buffer(), np.uint64), rows, count).view(np.int64) for x in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], ["class", "n", "bands"])
+
+    found = open_classes.join(sets, "class").select("class", "n", "shingles").mapInArrow(describe, "class binary, n long, bands array<long>")
+    return _buckets(found)
+
+
+def _buckets(classes: DataFrame) -> DataFrame:
+    return classes.select("class", "n", F.explode("bands").alias("bucket"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
 
@@ -140,9 +157,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         "classes",
     )
     close = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")  # sets of other sizes cannot be similar
-    buckets = classes.select("class", "n", F.posexplode("bands").alias("last", "hash")).select("class", "n", "last", F.xxhash64("last", "hash").alias("bucket"))
-    sets, turn = None, 0
-    while True:
+    buckets, sets = _buckets(classes), None
+    for turn in range(len(SKETCHES)):
         # Of each bucket, the member that comes first in one order of all classes is compared with the others.
         first = F.min(F.struct(F.xxhash64(F.lit(turn), "class").alias("h"), "class", "n")).alias("first")
         groups = stored(buckets.groupBy("bucket").agg(first, F.count("*").alias("size")).where("size > 1"), f"groups-{turn}")
@@ -153,26 +169,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
             sets = stored(_sets(members.join(texts, F.col("id").eqNullSafe(F.col("own"))), shingle), "sets")
             edges = sets.select(F.col("class").alias("a"), F.col("class").alias("b")).limit(0)
         stars = buckets.select(F.col("first.class").alias("a"), F.col("first.n").alias("n"), F.col("class").alias("b"), F.col("n").alias("m"))
-        edges = edges.union(stored(_similar(stars.where("a != b").where(close).select("a", "b").distinct(), sets, percent), f"stars-{turn}"))
-        roots = stored(component_roots(edges), f"roots-{turn}").withColumnRenamed("node", "class")
+        links = stored(_similar(stars.where("a != b").where(close).select("a", "b").distinct(), sets, percent), f"stars-{turn}")
+        edges = stored(component_roots(edges.union(links)), f"roots-{turn}").select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots = edges.select(F.col("a").alias("class"), F.col("b").alias("root"))
 
         # A bucket is done when all its members are in one component, or when it has only two.
         labelled = stored(buckets.where("size > 2").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class")), f"labelled-{turn}")
         parted = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         labelled = stored(labelled.join(stored(parted.select("bucket"), f"parted-{turn}"), "bucket"), f"open-{turn}")
-        small = (F.col("size") <= SMALL_BUCKET) if turn < BANDS else F.lit(True)
+        small = (F.col("size") <= SMALL_BUCKET) if turn + 1 < len(SKETCHES) else F.lit(True)
         left = labelled.where(small).select("bucket", F.col("class").alias("a"), "n", F.col("root").alias("root_a"))
         right = labelled.where(small).select("bucket", F.col("class").alias("b"), F.col("n").alias("m"), F.col("root").alias("root_b"))
         across = left.join(right, "bucket").where("a < b AND root_a != root_b").where(close).select("a", "b").distinct()
         edges = edges.union(stored(_similar(across, sets, percent), f"across-{turn}"))
-        large = labelled.where(~small)
+        large = labelled.where(~small).select("class", "n").distinct()
         if large.isEmpty():
             break
-        # Similar sets agree in many bands, so those of a large bucket meet again in buckets of two bands, of three and so on.
-        further = large.select("bucket", "last", "class", "n").join(classes.select("class", F.posexplode("bands").alias("band", "hash")), "class")
-        further = further.where("band > last")
-        buckets = further.select("class", "n", F.col("band").alias("last"), F.xxhash64("bucket", "band", "hash").alias("bucket"))
-        turn += 1
+        buckets = _further_bands(large, sets, *SKETCHES[turn + 1])
     roots = component_roots(edges)
     grouped = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     totals = grouped.groupBy("root").agg(F.min("id").alias("component_id"), F.min("best").alias("best"), F.sum("copies").alias("group_size"))

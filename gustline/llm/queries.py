@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_folder
 from ..sources.tables import read_table
-from . import exact_dedup, near_duplicates, packing, pseudonyms, tokens, toxicity, url_filter
+from . import exact_dedup, language_model, near_duplicates, packing, pseudonyms, tokens, toxicity, url_filter
+
+
+def id_remainder(parts: int) -> Column:
+    """Deals documents into parts by a checksum of their id."""
+    return F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(parts))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document; a quarter of the labels, marked held_out, is never learnt from."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(4)) == 2
+    held_out = id_remainder(4) == 2
     model = toxicity.train(*toxicity.labelled_texts(docs, labels.where(~held_out)))
     scored = toxicity.score_documents(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
@@ -56,3 +61,10 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their three-word shingles, directly or through others."""
     found = near_duplicates.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, percent=85)
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is to a language model that four fifths of them, by id, have trained."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), id_remainder(5) == 1
+    scored = language_model.score_documents(docs, language_model.train(docs.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

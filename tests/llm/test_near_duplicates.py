@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from gustline.llm.near_duplicates import COORDINATES, near_duplicates, sketch
+from gustline.llm.near_duplicates import near_duplicates, sketch
 from gustline.llm.words import word_hashes
 
 
@@ -66,9 +66,9 @@ def test_sketches_estimate_similarity():
     draw = np.random.default_rng(1)
     for size in (1, 2, 30, 2000):
         both = draw.integers(0, 1 << 63, 3 * size, dtype=np.uint64)
-        agree = np.mean([(sketch(both[: 2 * size] + np.uint64(k)) == sketch(both[size:] + np.uint64(k))).mean() for k in range(40)])
+        agree = np.mean([(sketch(both[: 2 * size] + np.uint64(k), 128) == sketch(both[size:] + np.uint64(k), 128)).mean() for k in range(40)])
         assert abs(agree - 1 / 3) < (0.3 if size < 3 else 0.05)
-        assert len(sketch(both)) == COORDINATES
+        assert len(sketch(both, 128)) == 128
 
 
 def test_word_hashes_follow_words():
