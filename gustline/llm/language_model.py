@@ -57,7 +57,7 @@ def _summed(rows: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return out, key[first]
 
 
-def _dealt(rows: np.ndarray, key: np.ndarray, bits: int) -> pa.RecordBatch:
+def dealt(rows: np.ndarray, key: np.ndarray, bits: int) -> pa.RecordBatch:
     """Rows sorted by key as one binary value for each bucket."""
     bucket = (key >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(key), np.int64)
     edges = np.searchsorted(bucket, np.arange((1 << bits) + 1))
@@ -69,7 +69,7 @@ def _gathered(table: pa.Table, kind: np.dtype) -> np.ndarray:
     return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column("rows")])
 
 
-def _save(folder: str, name: str, *arrays: np.ndarray) -> None:
+def save(folder: str, name: str, *arrays: np.ndarray) -> None:
     """Write a file that appears whole or not at all, also when a task runs twice."""
     store, path = pa.fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
     store.create_dir(path)
@@ -171,7 +171,7 @@ def train(texts: DataFrame, text_col: str = "text") -> BigramModel:
         def passed_on() -> Iterator[pa.RecordBatch]:
             rows = np.concatenate(held)
             held.clear()
-            yield _dealt(*_summed(rows, _pair_key(rows["before"], rows["word"])), bits)
+            yield dealt(*_summed(rows, _pair_key(rows["before"], rows["word"])), bits)
 
         for _, some in chunks(batches, 0, COUNTED_TEXT // 4):
             before, now, _ = tokens(some)
@@ -186,14 +186,14 @@ def train(texts: DataFrame, text_col: str = "text") -> BigramModel:
     def add_pairs(table: pa.Table) -> pa.Table:
         bucket, rows = table.column("bucket")[0].as_py(), _gathered(table, PAIR)
         rows, keys = _summed(rows, _pair_key(rows["before"], rows["word"]))
-        _save(folder, f"pairs-{bucket}", keys, rows["n"])
+        save(folder, f"pairs-{bucket}", keys, rows["n"])
         known = np.zeros(2 * len(rows), WORD)
         left, right = known[: len(rows)], known[len(rows) :]
         left["word"], left["total"] = rows["before"], rows["n"]
         left["one"], left["two"], left["more"] = rows["n"] == 1, rows["n"] == 2, rows["n"] > 2
         right["word"], right["n"], right["preceding"] = rows["word"], rows["n"], 1
         known, words = _summed(known, known["word"])
-        out = pa.Table.from_batches([_dealt(known, words, bits)])
+        out = pa.Table.from_batches([dealt(known, words, bits)])
         times = np.bincount(np.minimum(rows["n"], 5), minlength=5)[1:5]
         return out.append_column("times", pa.array([times.tolist() if i == 0 else [0] * 4 for i in range(len(out))], pa.list_(pa.int64())))
 
@@ -201,7 +201,7 @@ def train(texts: DataFrame, text_col: str = "text") -> BigramModel:
         bucket = table.column("bucket")[0].as_py()
         rows = _gathered(table, WORD)
         rows, words = _summed(rows, rows["word"])
-        _save(folder, f"words-{bucket}", words, rows)
+        save(folder, f"words-{bucket}", words, rows)
         seen = rows[rows["n"] > 0]
         times = np.bincount(np.minimum(seen["preceding"], 5), minlength=5)[1:5]
         sums = [*times.tolist(), int(seen["n"].sum()), len(seen), int(seen["preceding"].sum())]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_folder
 from ..sources.tables import read_table
-from . import exact_dedup, language_model, near_duplicates, packing, pseudonyms, tokens, toxicity, url_filter
+from . import exact_dedup, language_model, near_duplicates, packing, pseudonyms, repeats, tokens, toxicity, url_filter
 
 
 def id_remainder(parts: int) -> Column:
@@ -68,3 +68,8 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, tables_dir, "documents"), id_remainder(5) == 1
     scored = language_model.score_documents(docs, language_model.train(docs.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when byte strings of 200 or more that occur elsewhere are removed."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept")

@@ -17,7 +17,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_table(base: int, size: int) -> np.ndarray:
+def power_table(base: int, size: int) -> np.ndarray:
     """base to the power 0, 1, ... modulo 2 to the 64."""
     table = _powers.get(base)
     if table is None or len(table) < size:
@@ -38,8 +38,8 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(word[1:] != word[:-1])
     starts, ends = edges[::2], edges[1::2]
     # A polynomial over the letters: prefix sums give every word's part, the inverse power moves it to the origin.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[text] * _power_table(_ODD, len(text)))])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(pow(_ODD, -1, 1 << 64), len(text))[starts])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[text] * power_table(_ODD, len(text)))])
+    hashes = mix((sums[ends] - sums[starts]) * power_table(pow(_ODD, -1, 1 << 64), len(text))[starts])
     limits = np.cumsum([len(r) + 1 for r in raw])
     return hashes, np.diff(np.searchsorted(starts, limits), prepend=0)
 
