@@ -27,8 +27,8 @@ from .words import mix, power_table
 LENGTH, PERIOD = 200, 40
 #: Bytes of the runs that anchors are chosen from.
 RUN = 64
-#: Characters of text for each bucket.
-BUCKET_TEXT = 1 << 25
+#: Characters of text for each bucket. Sorting takes some 50 times the bytes of the candidates in a bucket.
+BUCKET_TEXT = 1 << 22
 _BASE = 0x9E3779B97F4A7C15
 SPAN = LENGTH - RUN + 1
 
