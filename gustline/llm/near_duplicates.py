@@ -30,8 +30,8 @@ from .skew import join_groups, matching_rows
 from .words import mix, runs, word_hashes
 
 #: Coordinates in a band and number of bands, of the first sketch and of those for crowded buckets. In the first, sets
-#: of similarity 0.8 share no band once in twenty million cases.
-SKETCHES = [(4, 32), (8, 64), (16, 256)]
+#: of similarity 0.85 share no band once in fifty million cases, those of similarity 0.8 once in 300,000.
+SKETCHES = [(4, 24), (8, 64), (16, 256)]
 #: Buckets with up to so many classes compare their members directly.
 SMALL_BUCKET = 16
 
