@@ -10,7 +10,8 @@ full sets, and links join documents into components.
 Nothing grows with the square of a group. Equal sets are one class from the start. Within a bucket, all
 members are compared with one of them, which joins a large group of true copies at once. Only buckets that
 still hold several components go on: small ones compare their members, those of large ones get a longer sketch
-with wider bands, which parts all but the most similar.
+with wider bands, which parts all but the most similar. What is still crowded after the longest sketch is compared
+bucket by bucket inside one task, set against sets.
 """
 
 from __future__ import annotations
@@ -137,6 +138,31 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a binary, b binary")
 
 
+def _linked_within(members: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each bucket, found from the sets of its members without a row for each pair."""
+
+    def link(table: pa.Table) -> pa.Table:
+        classes = table.column("class").to_pylist()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles")]
+        sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        starts = np.cumsum(sizes) - sizes
+        codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+        roots = np.unique(np.array([r.hex() for r in table.column("root").to_pylist()]), return_inverse=True)[1]
+        found, mark = [], np.zeros(int(codes.max()) + 1, np.int64)
+        for i, (start, size) in enumerate(zip(starts.tolist(), sizes.tolist(), strict=True)):
+            own = codes[start : start + size]
+            mark[own] = 1
+            common = np.add.reduceat(mark[codes], starts)
+            mark[own] = 0
+            for j in np.flatnonzero((roots != roots[i]) & (100 * common >= percent * (size + sizes - common))).tolist():
+                found.append((classes[i], classes[j]))
+                roots[roots == roots[j]] = roots[i]
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+    return members.select("bucket", "class", "root", "shingles").groupBy("bucket").applyInArrow(link, "a binary, b binary")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Components of documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -177,7 +203,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         labelled = stored(buckets.where("size > 2").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class")), f"labelled-{turn}")
         parted = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         labelled = stored(labelled.join(stored(parted.select("bucket"), f"parted-{turn}"), "bucket"), f"open-{turn}")
-        small = (F.col("size") <= SMALL_BUCKET) if turn + 1 < len(SKETCHES) else F.lit(True)
+        small = F.col("size") <= SMALL_BUCKET
         left = labelled.where(small).select("bucket", F.col("class").alias("a"), "n", F.col("root").alias("root_a"))
         right = labelled.where(small).select("bucket", F.col("class").alias("b"), F.col("n").alias("m"), F.col("root").alias("root_b"))
         across = left.join(right, "bucket").where("a < b AND root_a != root_b").where(close).select("a", "b").distinct()
@@ -185,7 +211,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         large = labelled.where(~small).select("class", "n").distinct()
         if large.isEmpty():
             break
-        buckets = _further_bands(large, sets, *SKETCHES[turn + 1])
+        if turn + 1 < len(SKETCHES):
+            buckets = _further_bands(large, sets, *SKETCHES[turn + 1])
+        else:
+            crowded = labelled.where(~small).select("bucket", "class", "root").join(sets, "class")
+            edges = edges.union(stored(_linked_within(crowded, percent), "crowded"))
     roots = component_roots(edges)
     grouped = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     totals = grouped.groupBy("root").agg(F.min("id").alias("component_id"), F.min("best").alias("best"), F.sum("copies").alias("group_size"))

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from gustline.llm import near_duplicates as module
 from gustline.llm.near_duplicates import near_duplicates, sketch
 from gustline.llm.words import word_hashes
 
@@ -56,6 +57,21 @@ def test_components_match_brute_force(spark, size, percent):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_force(rows, size, percent)
 
 
+def test_crowded_buckets(spark, monkeypatch):
+    """Many texts just short of the limit, and some links between them, with no bucket small enough for pairs."""
+    monkeypatch.setattr(module, "SMALL_BUCKET", 2)
+    draw = random.Random(8)
+    base, rows = [f"w{i}" for i in range(120)], []
+    for i in range(150):
+        words = list(base)
+        for at in draw.sample(range(120), 4):
+            words[at] = f"x{draw.randrange(9999)}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates(docs, 3, 82).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_force(rows, 3, 82)
+
+
 def test_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (1, "u v w x y z"), (2, "u v w x y z"), (None, "q r s t u v")], "doc_id long, text string")
     assert sorted((str(r.doc_id), r.component_id, r.group_size) for r in near_duplicates(docs).collect()) == [("1", 1, 2), ("1", 1, 2), ("1", 1, 2), ("2", 1, 2), ("None", None, 1)]
