@@ -207,8 +207,8 @@ def train(texts: DataFrame, text_col: str = "text") -> BigramModel:
         sums = [*times.tolist(), int(seen["n"].sum()), len(seen), int(seen["preceding"].sum())]
         return pa.table({"sums": pa.array([sums], pa.list_(pa.int64()))})
 
-    dealt = texts.select(text_col).mapInArrow(count, "bucket long, rows binary")
-    dealt.groupBy("bucket").applyInArrow(add_pairs, "bucket long, rows binary, times array<long>").write.parquet(f"{folder}/by-word")
+    counted = texts.select(text_col).mapInArrow(count, "bucket long, rows binary")
+    counted.groupBy("bucket").applyInArrow(add_pairs, "bucket long, rows binary, times array<long>").write.parquet(f"{folder}/by-word")
     by_word = spark.read.parquet(f"{folder}/by-word")
     times = by_word.select(*(F.sum(F.col("times")[i]) for i in range(4))).first()
     found = by_word.select("bucket", "rows").groupBy("bucket").applyInArrow(add_words, "sums array<long>").select(*(F.col("sums")[i].alias(f"s{i}") for i in range(7)))
