@@ -28,7 +28,7 @@ LENGTH, PERIOD = 200, 40
 #: Bytes of the runs that anchors are chosen from.
 RUN = 64
 #: Characters of text for each bucket. Sorting takes some 50 times the bytes of the candidates in a bucket.
-BUCKET_TEXT = 1 << 22
+BUCKET_TEXT = 1 << 23
 _BASE = 0x9E3779B97F4A7C15
 SPAN = LENGTH - RUN + 1
 
@@ -51,7 +51,8 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ahead = np.minimum.accumulate(padded, axis=1).ravel()
     back = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
     least = np.minimum(back[:count], ahead[SPAN - 1 : SPAN - 1 + count])
-    return least & ~low, places[:count] + ((least & low).astype(np.int64) - places[:count]) % 512
+    # Smallest values are all small: they are mixed again, so that they spread over the buckets.
+    return mix(least & ~low), places[:count] + ((least & low).astype(np.int64) - places[:count]) % 512
 
 
 def _segments(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]]:
