@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_folder
 from ..sources.tables import read_table
-from . import exact_dedup, language_model, near_duplicates, packing, pseudonyms, repeats, tokens, toxicity, url_filter
+from . import exact_dedup, language_model, near_duplicates, neighbours, packing, pseudonyms, repeats, tokens, toxicity, url_filter
 
 
 def id_remainder(parts: int) -> Column:
@@ -73,3 +73,9 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses when byte strings of 200 or more that occur elsewhere are removed."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents")).drop("kept")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours by inner product of every twentieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
