@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 #: Vectors in a block.
 BLOCK = 2048
+#: Parts that queries and candidates are dealt into; a pair of parts is compared in one task.
+GRID = (4, 32)
 
 
 def _blocks(vectors: DataFrame) -> DataFrame:
@@ -78,8 +80,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, id_col: str
                 found = best_in_block(queries.reshape(len(query_ids), -1), query_ids, vectors.reshape(len(ids), -1), ids, count)
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["query_id", "id", "score"])
 
-    # The stated queries meet all rows, block by block.
-    pairs = asked.join(_blocks(usable(vectors)), F.lit(True)).select("query_ids", "queries", "ids", "vectors")
+    # The stated queries meet all rows, block by block: both sides are dealt over a grid, one along its rows, one along its columns.
+    own = lambda ids, size: F.pmod(F.xxhash64(ids), F.lit(size)).cast("int")
+    along = lambda size: F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
+    asked = asked.withColumn("across", own("query_ids", GRID[0])).withColumn("down", along(GRID[1]))
+    others = _blocks(usable(vectors)).withColumn("down", own("ids", GRID[1])).withColumn("across", along(GRID[0]))
+    pairs = asked.join(others, ["across", "down"]).select("query_ids", "queries", "ids", "vectors")
     found = pairs.mapInArrow(compare, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", F.col("id").alias(id_col), "score")
