@@ -38,38 +38,44 @@ class Words:
         words = b"\n".join(t.encode().lower() for t in texts).split()
         framed = [b"<" + words[i] + b">" for i in first.tolist()]
         self.sizes = np.fromiter(map(len, framed), np.int64, len(framed))
+        del words
         text = np.frombuffer(b"".join(framed) + bytes(max(GRAMS)), np.uint8).astype(np.uint64)
-        owner = np.repeat(np.arange(len(framed)), self.sizes)
-        room = np.repeat(np.cumsum(self.sizes), self.sizes) - np.arange(len(owner))
-        slots, owners, rolled = [(distinct % np.uint64(SLOTS)).astype(np.int64)], [np.arange(len(framed))], np.zeros(len(owner), np.uint64)
-        for size in range(1, max(GRAMS) + 1):
-            rolled = rolled * np.uint64(0xD6E8FEB86659FD93) + text[size - 1 : size - 1 + len(owner)] + np.uint64(1)
-            if size in GRAMS:
-                fits = room >= size
-                slots.append((mix(rolled[fits]) % np.uint64(SLOTS)).astype(np.int64))
-                owners.append(owner[fits])
-        self.whole, grams, owners = slots[0], np.concatenate(slots[1:]), np.concatenate(owners[1:])
-        order = np.argsort(owners, kind="stable")
-        self.grams, self.starts = grams[order], np.searchsorted(owners[order], np.arange(len(framed) + 1))
+        size = len(text) - max(GRAMS)
+        room = np.repeat(np.cumsum(self.sizes), self.sizes) - np.arange(size)
+        self.whole, self.grams, rolled = (distinct % np.uint64(SLOTS)).astype(np.int32), [], np.zeros(size, np.uint64)
+        for n in range(1, max(GRAMS) + 1):
+            rolled = rolled * np.uint64(0xD6E8FEB86659FD93) + text[n - 1 : n - 1 + size] + np.uint64(1)
+            if n in GRAMS:
+                starts = np.concatenate([[0], np.cumsum(np.maximum(0, self.sizes - n + 1))])
+                self.grams.append(((mix(rolled[room >= n]) % np.uint64(SLOTS)).astype(np.int32), starts))
 
     def text_slots(self) -> Iterator[np.ndarray]:
         """Distinct slots of each text."""
         ends = np.cumsum(self.counts)
         for a, b in zip(ends - self.counts, ends, strict=True):
             own = np.unique(self.index[a:b])
-            yield np.unique(np.concatenate([self.whole[own], *(self.grams[self.starts[i] : self.starts[i + 1]] for i in own.tolist())]))
+            found = [self.whole[own]]
+            for slots, starts in self.grams:
+                sizes = starts[own + 1] - starts[own]
+                found.append(slots[np.repeat(starts[own] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())])
+            yield np.unique(np.concatenate(found))
 
     def inputs(self, evidence: np.ndarray) -> np.ndarray:
         """What the network reads for each distinct word, and a last row of zeros for places without a word."""
         out = np.zeros((len(self.whole) + 1, INPUTS), np.float32)
-        some = np.diff(self.starts) > 0
-        values, starts = evidence[self.grams], self.starts[:-1][some]
-        out[:-1, 0] = evidence[self.whole]
-        if len(starts):
-            out[:-1][some, 1] = np.maximum.reduceat(values, starts)
-            out[:-1][some, 2] = np.minimum.reduceat(values, starts)
-            out[:-1][some, 3] = np.add.reduceat(values, starts) / np.diff(self.starts)[some]
-        out[:-1, 4] = 1
+        count = np.zeros(len(self.whole), np.float32)
+        out[:-1, 0], out[:-1, 4] = evidence[self.whole], 1
+        high, low, total = np.full(len(count), -np.inf, np.float32), np.full(len(count), np.inf, np.float32), np.zeros(len(count), np.float32)
+        for slots, starts in self.grams:
+            some = np.flatnonzero(np.diff(starts))
+            if len(some):
+                values, first = evidence[slots], starts[some]
+                high[some] = np.maximum(high[some], np.maximum.reduceat(values, first))
+                low[some] = np.minimum(low[some], np.minimum.reduceat(values, first))
+                total[some] += np.add.reduceat(values, first)
+                count[some] += np.diff(starts)[some]
+        known = count > 0
+        out[:-1][known, 1:4] = np.stack([high[known], low[known], total[known] / count[known]], axis=1)
         return out
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
@@ -183,28 +189,27 @@ def _present(windows: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return present
 
 
-def _evidence(slots: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
-    """Smoothed log-odds of a run's share of toxic texts against its share of the others."""
-    shares = []
-    for label in (1, 0):
-        own = [s for s, x in zip(slots, labels, strict=True) if x == label]
-        seen = np.bincount(np.concatenate(own), minlength=SLOTS) if own else np.zeros(SLOTS)
-        shares.append((seen, max(1, len(own))))
-    (bad, n_bad), (good, n_good) = shares
+def _evidence(seen: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Smoothed log-odds of a run's share of toxic texts against its share of the others; both are given as counts by label."""
+    (good, bad), (n_good, n_bad) = seen, np.maximum(1, texts)
     prior = 2.0 * (bad + good + 1) / (bad + good + 2)  # as if seen that often in both kinds of text
-    return np.log(((bad + prior * n_bad / (n_bad + n_good)) / n_bad) / ((good + prior * n_good / (n_bad + n_good)) / n_good)).astype(np.float32)
+    share = n_bad / (n_bad + n_good)
+    return np.log(((bad + prior * share) / n_bad) / ((good + prior * (1 - share)) / n_good)).astype(np.float32)
 
 
 def train(texts: list[str], labels: np.ndarray, turns: int = 3, epochs: int = 5, batch: int = 256) -> ToxicityModel:
     """Learn from labelled texts. While the network learns, each half of them is described by evidence from the other."""
     words, labels = Words(texts), np.asarray(labels)
-    slots = list(words.text_slots()) if texts else []
     network = Network()
     half = np.arange(len(texts)) % 2
     if not 0 < labels.sum() < len(labels):  # without examples of both kinds, no text counts as toxic
         network.values |= {"out": np.zeros(2 * HIDDEN, np.float32), "bias": np.full(1, -9, np.float32)}
         return ToxicityModel(np.zeros(SLOTS, np.float32), network)
-    inputs = [words.inputs(_evidence([s for s, h in zip(slots, half, strict=True) if h != k], labels[half != k])) for k in (0, 1)]
+    seen, sizes = np.zeros((2, 2, SLOTS), np.float32), np.zeros((2, 2))
+    for h, label, slots in zip(half.tolist(), labels.tolist(), words.text_slots(), strict=True):
+        seen[h, label, slots] += 1
+        sizes[h, label] += 1
+    inputs = [words.inputs(_evidence(seen[1 - k], sizes[1 - k])) for k in (0, 1)]
     draw, step = np.random.default_rng(1), 0
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in network.values.items()}
     network.values["bias"][0] = np.log(labels.mean() / (1 - labels.mean()))
@@ -228,7 +233,7 @@ def train(texts: list[str], labels: np.ndarray, turns: int = 3, epochs: int = 5,
                     first += 0.1 * (g - first)
                     second += 0.01 * (g * g - second)
                     network.values[k] -= 0.02 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    return ToxicityModel(_evidence(slots, labels), network)
+    return ToxicityModel(_evidence(seen.sum(axis=0), sizes.sum(axis=0)), network)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> tuple[list[str], np.ndarray]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Characters hashed at once; this takes some 50 bytes for each.
+AT_ONCE = 1 << 21
 _ODD = 0x9E3779B97F4A7C15
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LETTERS = np.random.default_rng(7).integers(1, 1 << 62, 256, dtype=np.uint64)
@@ -32,6 +34,9 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     Words are runs of characters other than ASCII white space, with A-Z in lower case.
     """
+    if len(texts) > 1 and sum(map(len, texts)) > AT_ONCE:
+        parts = [word_hashes(texts[: len(texts) // 2]), word_hashes(texts[len(texts) // 2 :])]
+        return tuple(map(np.concatenate, zip(*parts, strict=True)))
     raw = [t.encode().lower() for t in texts]
     text = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
     word = np.concatenate([[False], ~_IS_SPACE[text]])
