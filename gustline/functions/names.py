@@ -25,7 +25,9 @@ def display_name(slug: Column) -> Column:
 
 def coordinate_text(value: Column) -> Column:
     """A coordinate in its shortest decimal form with at least one fractional digit (-74.006, 40.0)."""
-    return value.cast("string")
+    text = value.cast("string")
+    plain = F.regexp_replace(text.cast("decimal(38,20)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), plain).otherwise(text)
 
 
 def point_url(lat: Column, lon: Column, base: str = DEFAULT_BASE_URL) -> Column:

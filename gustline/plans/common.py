@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from ..functions.json import parse_objects
 from ..functions.timefmt import event_time
 from ..operators.alerts import accepted_alerts, enrich_alerts
 from ..operators.decode import decode_alerts, decode_observations, distinct_records
@@ -35,13 +37,16 @@ def alerts(spark: SparkSession, tables_dir: str, columns: list[str] | None = Non
     return distinct_records(decoded, columns) if columns else distinct_records(decoded)
 
 
-def feed_clock(decoded_alerts: DataFrame) -> Column:
+def feed_clock(spark: SparkSession, tables_dir: str) -> Column:
     """Default ``as_of`` of a replay: the fetch time of the latest message in the feed.
 
     Judging a replayed history against the wall clock would mark every alert
     inactive; the feed's own last poll is the moment the table would have been read.
     """
-    latest = decoded_alerts.agg(F.max(event_time(F.col("fetched_at"))).alias("t")).first()["t"]
+    pin_utc(spark)
+    fields = StructType([StructField("fetched_at", StringType())])
+    fetched = parse_objects(read_topic(spark, tables_dir, ALERT_TOPIC), F.col("value").cast("string"), fields, ["fetched_at"], [])
+    latest = fetched.agg(F.max(event_time(F.col("m.fetched_at"))).alias("t")).first()["t"]
     return F.lit(latest).cast("timestamp") if latest is not None else F.current_timestamp()
 
 
@@ -55,7 +60,7 @@ def as_clock(value) -> Column:
 def enriched_alerts(spark: SparkSession, tables_dir: str, as_of=None, offset_mode: str = "instant") -> DataFrame:
     """Kept (Moderate or worse), enriched alert messages."""
     decoded = alerts(spark, tables_dir)
-    clock = feed_clock(decoded) if as_of is None else as_of
+    clock = feed_clock(spark, tables_dir) if as_of is None else as_of
     return enrich_alerts(decoded, clock, offset_mode)
 
 

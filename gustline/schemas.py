@@ -33,7 +33,7 @@ OBSERVATION_TEXT_FIELDS = ["station_id", "observation_time", "text_description",
 # The observation message, read leniently: scalars as raw JSON text, then typed by rule.
 OBSERVATION_WIRE_SCHEMA = T.StructType(
     [T.StructField("station_id", T.StringType()), T.StructField("observation_time", T.StringType())]
-    + [T.StructField(f, T.StringType()) for f in OBSERVATION_NUMBER_FIELDS]
+    + [T.StructField(f, T.VariantType()) for f in OBSERVATION_NUMBER_FIELDS]
     + [
         T.StructField("text_description", T.StringType()),
         T.StructField("icon", T.StringType()),
@@ -44,8 +44,8 @@ OBSERVATION_WIRE_SCHEMA = T.StructType(
             T.StructType(
                 [
                     T.StructField("city", T.StringType()),
-                    T.StructField("latitude", T.StringType()),
-                    T.StructField("longitude", T.StringType()),
+                    T.StructField("latitude", T.VariantType()),
+                    T.StructField("longitude", T.VariantType()),
                 ]
             ),
         ),

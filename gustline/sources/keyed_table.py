@@ -1,11 +1,11 @@
 """A keyed table kept as committed versions in a folder.
 
 Each commit writes a complete new version into its own, never-reused data folder
-and then creates one small commit file naming it. Creating the commit file is the
-atomic step (it fails if the file exists), so readers see either the old or the
+and then one small commit file naming it. That file is written under another name
+and renamed (which fails if the version exists), so readers see either the old or the
 new version, and a writer that dies before committing leaves the table unchanged.
-The commit file also carries the id of the micro-batch that produced it plus any
-positions the job must resume from, which makes replaying a batch a no-op.
+The commit file also carries the id of the micro-batch that produced it and the
+positions the job must resume from.
 
 Paths go through Hadoop's FileSystem API, so the folder may live on any
 filesystem the cluster mounts (HDFS, object stores, local disk in tests).
@@ -17,6 +17,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMITS = "_commits"
@@ -92,11 +93,17 @@ class KeyedTable:
 
     def _create_text(self, path: str, text: str) -> None:
         fs = self._fs()
-        out = fs.create(self._hpath(path), False)
+        unfinished = self._hpath(f"{self.path}/_unfinished/{uuid.uuid4().hex}")
+        out = fs.create(unfinished, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
+        target = self._hpath(path)
+        fs.mkdirs(target.getParent())
+        hadoop, conf = self.spark._jvm.org.apache.hadoop.fs, self.spark._jsc.hadoopConfiguration()
+        no_options = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        hadoop.FileContext.getFileContext(fs.getUri(), conf).rename(unfinished, target, no_options)
 
     # Public API ---------------------------------------------------------------
     def last_commit(self) -> dict | None:
@@ -104,23 +111,23 @@ class KeyedTable:
         version = self._latest_version()
         return None if version is None else json.loads(self._read_text(self._commit_path(version)))
 
-    def folders(self, kind: str) -> list[str]:
-        """The ``kind`` folders (rejects, changes, ...) named by the commits since the last rebuild.
+    def commits(self, *columns: str) -> DataFrame:
+        """The commit records, one row each: ``version``, ``rebuild`` and the given lists of folders."""
+        lists = "".join(f", {c} array<string>" for c in columns)
+        return self.spark.read.schema(f"version long, rebuild boolean{lists}").json(f"{self.path}/{_COMMITS}")
 
-        Each commit names only its own batch's folders, so commit records stay small
-        however long a stream runs; readers collect them here.
+    def side_rows(self, kind: str) -> DataFrame | None:
+        """The rows of all ``kind`` folders (rejects, changes, ...) committed since the last rebuild.
+
+        One read covers all folders; those that no commit names, left by a writer that died, are skipped.
         """
-        out: list[str] = []
-        for commit in self.commits():
-            if commit.get("rebuild"):
-                out = []
-            out.extend(commit.get(kind, []))
-        return out
-
-    def commits(self) -> list[dict]:
-        """Every commit record, oldest first."""
-        version = self._latest_version()
-        return [] if version is None else [json.loads(self._read_text(self._commit_path(v))) for v in range(version + 1)]
+        if self.last_commit() is None:
+            return None
+        log = self.commits(kind)
+        start = log.where("rebuild").agg(F.coalesce(F.max("version"), F.lit(0)).alias("_start"))
+        named = log.join(F.broadcast(start), F.col("version") >= F.col("_start")).select(F.explode(kind).alias("_folder"))
+        attempts = named.select(F.regexp_extract("_folder", "attempt=([^/]+)$", 1).alias("attempt"))
+        return self.spark.read.parquet(f"{self.path}/{kind}").join(attempts, "attempt", "left_semi").drop("attempt")
 
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
@@ -160,7 +167,7 @@ class KeyedTable:
 
     def new_folder(self, kind: str) -> str:
         """A fresh folder inside the table for data that a later commit will name."""
-        return f"{self.path}/{kind}/{uuid.uuid4().hex}"
+        return f"{self.path}/{kind}/attempt=a{uuid.uuid4().hex}"
 
     def commit(self, state: DataFrame, batch_id: int | None = None, **extra) -> dict:
         """Write ``state`` as the next version and commit it atomically."""
@@ -171,8 +178,3 @@ class KeyedTable:
         record = {"version": version, "batch_id": batch_id, "data": data, **extra}
         self._create_text(self._commit_path(version), json.dumps(record))
         return record
-
-    def has_batch(self, batch_id: int) -> bool:
-        """True when a commit for this micro-batch (or a later one) exists."""
-        commit = self.last_commit()
-        return commit is not None and commit.get("batch_id") is not None and commit["batch_id"] >= batch_id

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..schemas import TOPIC_SCHEMA
+
 
 def as_topic_records(df: DataFrame, key: Column, value: Column, timestamp: Column | None = None, partitions: int = 3) -> DataFrame:
     """Rows -> topic records (key, value, partition, offset, timestamp) for a file-backed topic.
@@ -23,7 +25,16 @@ def as_topic_records(df: DataFrame, key: Column, value: Column, timestamp: Colum
 
 
 def write_topic_segment(records: DataFrame, folder: str) -> str:
-    """Append one segment of topic records under ``folder``; a file-topic stream picks it up."""
+    """Append one segment of topic records under ``folder``; a file-topic stream picks it up.
+
+    Offsets continue after the greatest one the topic partition already holds, so a topic takes one writer at a time.
+    """
+    spark = records.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        ends = spark.read.schema(TOPIC_SCHEMA).parquet(folder).groupBy("partition").agg(F.max("offset").alias("_end"))
+        shifted = F.col("offset") + F.coalesce(F.col("_end") + F.lit(1), F.lit(0))
+        records = records.join(ends, "partition", "left").withColumn("offset", shifted).select(*records.columns)
     records.write.mode("append").parquet(folder)
     return folder
 

@@ -24,17 +24,22 @@ def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).parquet(table_path(tables_dir, name))
 
 
-def stream_topic(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A topic as an unbounded stream from its earliest record.
 
-    Files under ``folder`` matching ``file_glob`` are the topic's segments; each
+    ``path`` is one Parquet file or a folder of them (the topic's segments); each
     trigger picks up files not yet seen. The checkpoint remembers which files were
     read, so a restart resumes where the last committed batch stopped.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", file_glob)
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+        raise FileNotFoundError(f"no topic at {path}")
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # The stream reader takes a plain path for a folder only; a pattern may name either.
+    folder, name = os.path.split(path.rstrip("/"))
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def stream_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:

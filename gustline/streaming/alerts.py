@@ -21,14 +21,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.alerts import accepted_alerts, enrich_alerts, latest_per_key, rejected_alerts, write_order
 from ..operators.changelog import SPLIT, change_capture
-from ..operators.decode import RECORD_ID, decode_alerts
+from ..operators.decode import decode_alerts
 from ..operators.upsert import upsert_merge
-from ..schemas import ALERT_FIELDS, ALERT_STORED_COLUMNS, ALERT_WRITTEN_COLUMNS, STORED_ALERT_SCHEMA
+from ..schemas import ALERT_STORED_COLUMNS, ALERT_WRITTEN_COLUMNS, STORED_ALERT_SCHEMA
 from ..functions.timefmt import utc_date
 from ..sources.keyed_table import KeyedTable
 from ..sources.sinks import write_rejects
 from ..sources.tables import stream_topic
-from .positions import advance_positions, beyond_positions
+from .positions import merged_offsets, merged_with, unmerged
 
 ORDER_COL = "_write_order"
 _ORDER_TYPE = T.StructType(
@@ -63,14 +63,12 @@ def read_alerts(table: KeyedTable) -> DataFrame:
 
 def read_alert_rejects(table: KeyedTable) -> DataFrame | None:
     """Every refused alert row the job has committed, with its reason (None if there are none)."""
-    folders = table.folders("rejects")
-    return table.spark.read.parquet(*folders) if folders else None
+    return table.side_rows("rejects")
 
 
 def read_alert_changes(table: KeyedTable) -> DataFrame | None:
     """The published changelog: every committed batch's net row changes."""
-    folders = table.folders("changes")
-    return table.spark.read.parquet(*folders) if folders else None
+    return table.side_rows("changes")
 
 
 def key_writes(accepted: DataFrame) -> DataFrame:
@@ -82,7 +80,7 @@ def key_writes(accepted: DataFrame) -> DataFrame:
 
 
 class AlertsSink:
-    """``foreachBatch`` sink upserting a batch of decoded alert messages into the alerts table."""
+    """``foreachBatch`` sink upserting the alert messages of a batch of topic records into the alerts table."""
 
     def __init__(
         self,
@@ -121,18 +119,15 @@ class AlertsSink:
         return self.table.read(parts)
 
     def __call__(self, batch: DataFrame, batch_id: int | None) -> None:
-        if batch_id is not None and self.table.has_batch(batch_id):
+        merged = None if self.rebuild else merged_offsets(self.table)
+        fresh = unmerged(batch, merged)
+        if merged is not None and fresh.isEmpty():
             return
-        spark = self.table.spark
-        commit = {} if self.rebuild else (self.table.last_commit() or {})
-        positions = commit.get("positions", {})
-        fresh = beyond_positions(batch.select(*RECORD_ID, "timestamp", "key", *ALERT_FIELDS), positions).distinct().persist()
-        cached = [fresh]
+        cached = []
         try:
             # One clock value per micro-batch, so every action of the batch sees the same time.
             clock = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp") if self.as_of is None else self.as_of
-            enriched = enrich_alerts(fresh, clock, self.offset_mode).persist()
-            cached.append(enriched)
+            enriched = enrich_alerts(decode_alerts(fresh), clock, self.offset_mode)
             rejects_folder = self.table.new_folder("rejects")
             write_rejects(rejected_alerts(enriched).withColumn("batch_id", F.lit(batch_id)), rejects_folder)
             self._checkpoint("rejects_written", batch_id)
@@ -159,10 +154,11 @@ class AlertsSink:
                 changes.withColumn("batch_id", F.lit(batch_id)).write.parquet(changes_folder)
                 extra["changes"] = [changes_folder]
                 self._checkpoint("changes_written", batch_id)
-            new_positions = advance_positions(positions, fresh)
+            positions = self.table.new_folder("positions")
+            merged_with(fresh, merged).write.parquet(positions)
             touched = sorted(r["p"] for r in state.select(insert_day(state).alias("p")).distinct().collect())
             self._checkpoint("before_commit", batch_id)
-            self.table.commit_partitions(state, touched, batch_id, replace=self.rebuild, positions=new_positions, **extra)
+            self.table.commit_partitions(state, touched, batch_id, replace=self.rebuild, positions=positions, **extra)
         finally:
             for frame in cached:
                 frame.unpersist()
@@ -170,13 +166,12 @@ class AlertsSink:
 
 def start_alerts_stream(
     spark: SparkSession,
-    topic_folder: str,
+    topic_path: str,
     table_path: str,
     checkpoint: str,
     as_of: Column | None = None,
     offset_mode: str = "instant",
     changelog_style: str | None = None,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     interrupt: Callable[[str, int], None] | None = None,
     trigger_interval: str | None = "10 seconds",
@@ -187,29 +182,27 @@ def start_alerts_stream(
     judges activity when it writes. With ``trigger_interval`` the query keeps
     running; with ``None`` it merges everything available and stops.
     """
-    records = stream_topic(spark, topic_folder, file_glob, max_files_per_trigger)
-    decoded = decode_alerts(records, dedupe=False)
+    records = stream_topic(spark, topic_path, max_files_per_trigger)
     sink = AlertsSink(alerts_table(spark, table_path), as_of, offset_mode, changelog_style, interrupt)
-    writer = decoded.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = records.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=trigger_interval) if trigger_interval else writer.trigger(availableNow=True)
     return writer.start()
 
 
 def run_alerts_stream(
     spark: SparkSession,
-    topic_folder: str,
+    topic_path: str,
     table_path: str,
     checkpoint: str,
     as_of: Column | None = None,
     offset_mode: str = "instant",
     changelog_style: str | None = None,
-    file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     interrupt: Callable[[str, int], None] | None = None,
 ) -> KeyedTable:
     """Run the alerts job until every available record is merged, then return the table."""
     query = start_alerts_stream(
-        spark, topic_folder, table_path, checkpoint, as_of, offset_mode, changelog_style, file_glob, max_files_per_trigger, interrupt, None
+        spark, topic_path, table_path, checkpoint, as_of, offset_mode, changelog_style, max_files_per_trigger, interrupt, None
     )
     query.awaitTermination()
     return alerts_table(spark, table_path)
@@ -220,7 +213,7 @@ def backfill_alerts(
 ) -> KeyedTable:
     """Rebuild the alerts table from a whole topic read as a batch, with the stream's rules."""
     table = alerts_table(spark, table_path)
-    AlertsSink(table, as_of, offset_mode, rebuild=True)(decode_alerts(records, dedupe=False), None)
+    AlertsSink(table, as_of, offset_mode, rebuild=True)(records, None)
     return table
 
 

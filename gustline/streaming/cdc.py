@@ -32,16 +32,16 @@ class TableChangeCapture:
     def capture(self, state: DataFrame) -> dict:
         """Publish the changes from the saved position to ``state`` (one row per key) and save it as the new position."""
         last = self.position.last_commit()
-        current = state.select(*ALERT_STORED_COLUMNS)
+        # The state is published and saved: both must see the same rows, also when its source is live.
+        shared_root(self.spark)
+        current = state.select(*ALERT_STORED_COLUMNS).checkpoint()
         if last is None:
             phase, published = 1, 0
             changes = snapshot_as_creates(current, KEYS, ALERT_STORED_COLUMNS)
         else:
             phase, published = last["phase"] + 1, last["published"]
             changes = change_capture(self.position.read(), current, KEYS, ALERT_STORED_COLUMNS, self.update_style)
-        # Numbering reads its input three times; compute the changes once.
-        shared_root(self.spark)
-        numbered = sequence_numbers(changes.withColumn("phase", F.lit(phase)).checkpoint(), [F.col("alert_id"), F.col("pos")])
+        numbered = sequence_numbers(changes.withColumn("phase", F.lit(phase)), [F.col("alert_id"), F.col("pos")])
         envelopes = numbered.select(
             F.col("phase").cast("int").alias("phase"),
             (F.col("seq") + F.lit(published)).cast("long").alias("seq"),
@@ -59,10 +59,10 @@ class TableChangeCapture:
 
     def changelog(self) -> DataFrame:
         """Every published change message, in publication order by ``seq``."""
-        folders = self.position.folders("changelog")
-        if not folders:
+        published = self.position.side_rows("changelog")
+        if published is None:
             raise ValueError("nothing captured yet")
-        return self.spark.read.parquet(*folders)
+        return published
 
 
 def flattened(changelog: DataFrame) -> DataFrame:

@@ -1,37 +1,47 @@
-"""Per-partition topic positions committed with a table, for exactly-once merges.
+"""Which topic records a table has already merged, for exactly-once merges in any order.
 
-A topic delivers each partition in offset order. The table's commit records, per
-topic partition, the greatest offset already merged; a later batch keeps only
-records beyond it, so a redelivered record (a replayed batch, or a copy with the
-same partition and offset) is never counted twice. The positions are one number
-per topic partition, so they stay small however much data flows.
+The table keeps one bit per (partition, offset), in bitmaps of 32768 neighbouring offsets, and each
+commit names the bitmaps that belong to it. A record whose bit is set is a redelivery (a replayed
+batch, or a copy with the same partition and offset) and is left out. Records may arrive in any
+order: a gap stays open until its own records come.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_POSITION_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("_merged_up_to", T.LongType())])
+from ..sources.keyed_table import KeyedTable
 
+_BLOCK = ["partition", "_block"]
 
-def beyond_positions(records: DataFrame, positions: dict[str, int]) -> DataFrame:
-    """Records past the committed offset of their partition."""
-    if not positions:
+
+def merged_offsets(table: KeyedTable) -> DataFrame | None:
+    """The bitmaps named by the table's last commit (None before the first)."""
+    commit = table.last_commit()
+    return None if commit is None else table.spark.read.parquet(commit["positions"])
+
+
+def _blocked(records: DataFrame) -> DataFrame:
+    # Bitmaps count from 1, offsets from 0.
+    place = F.col("offset") + F.lit(1)
+    return records.withColumn("_block", F.bitmap_bucket_number(place)).withColumn("_bit", F.bitmap_bit_position(place))
+
+
+def unmerged(records: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """The records whose offsets are not in ``merged`` (all of them without it)."""
+    if merged is None:
         return records
-    spark = records.sparkSession
-    marks = spark.createDataFrame([(int(p), int(o)) for p, o in positions.items()], _POSITION_SCHEMA)
-    joined = records.join(F.broadcast(marks), "partition", "left")
-    return joined.where(F.col("_merged_up_to").isNull() | (F.col("offset") > F.col("_merged_up_to"))).drop("_merged_up_to")
-
-
-def advance_positions(positions: dict[str, int], records: DataFrame) -> dict[str, int]:
-    """Positions after merging ``records``: the greatest offset seen per partition."""
-    out = dict(positions)
-    for row in records.groupBy("partition").agg(F.max("offset").alias("o")).collect():
-        if row["partition"] is None or row["o"] is None:
-            continue
-        key = str(row["partition"])
-        out[key] = max(out.get(key, -1), int(row["o"]))
-    return out
+    joined = _blocked(records).join(merged, _BLOCK, "left")
+    byte = F.conv(F.hex(F.substring(F.col("_bits"), F.floor(F.col("_bit") / 8).cast("int") + F.lit(1), F.lit(1))), 16, 10).cast("int")
+    seen = F.expr("pow(2, _bit % 8)").cast("int").bitwiseAND(byte) != 0
+    return joined.where(~F.coalesce(seen, F.lit(False))).select(*records.columns)
+
+
+def merged_with(records: DataFrame, merged: DataFrame | None) -> DataFrame:
+    """The bitmaps after merging ``records``."""
+    blocked = _blocked(records.where(F.col("offset").isNotNull()).select("partition", "offset"))
+    new = blocked.groupBy(*_BLOCK).agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    if merged is None:
+        return new
+    return new.unionByName(merged).groupBy(*_BLOCK).agg(F.bitmap_or_agg("_bits").alias("_bits"))

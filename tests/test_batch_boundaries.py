@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gustline.operators.decode import decode_alerts
 from gustline.streaming.alerts import AlertsSink, alerts_table, read_alerts
 
 from .records import topic
@@ -36,12 +35,12 @@ def _value(i, alert_id, city, severity, instruction):
     )
 
 
-def _run(spark, folder, decoded, cuts):
+def _run(spark, folder, records, cuts):
     table = alerts_table(spark, folder)
     sink = AlertsSink(table, F.lit(AS_OF).cast("timestamp"))
-    bounds = [0] + cuts + [decoded.count()]
+    bounds = [0] + cuts + [records.count()]
     for batch_id, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        sink(decoded.where((F.col("offset") >= lo) & (F.col("offset") < hi)), batch_id)
+        sink(records.where((F.col("offset") >= lo) & (F.col("offset") < hi)), batch_id)
     return sorted(read_alerts(table).collect(), key=lambda r: r["alert_id"])
 
 
@@ -49,9 +48,9 @@ def _run(spark, folder, decoded, cuts):
 @given(messages, st.data())
 def test_table_is_the_same_however_the_input_is_cut(spark, tmp_path_factory, msgs, data):
     values = [_value(i, *m) for i, m in enumerate(msgs)]
-    decoded = decode_alerts(topic(spark, values, keys=["k"] * len(values)), dedupe=False).persist()
+    records = topic(spark, values, keys=["k"] * len(values)).persist()
     cuts = sorted(data.draw(st.sets(st.integers(1, len(values) - 1), max_size=3)))
-    whole = _run(spark, str(tmp_path_factory.mktemp("whole")), decoded, [])
-    cut = _run(spark, str(tmp_path_factory.mktemp("cut")), decoded, cuts)
-    decoded.unpersist()
+    whole = _run(spark, str(tmp_path_factory.mktemp("whole")), records, [])
+    cut = _run(spark, str(tmp_path_factory.mktemp("cut")), records, cuts)
+    records.unpersist()
     assert whole == cut

@@ -12,7 +12,6 @@ from gustline.operators.changelog import (
     sequence_numbers,
     snapshot_as_creates,
 )
-from gustline.operators.decode import decode_alerts
 from gustline.operators.upsert import upsert_merge
 from gustline.schemas import ALERT_STORED_COLUMNS, STORED_ALERT_SCHEMA
 from gustline.streaming.alerts import AlertsSink, alerts_table, read_alert_changes, read_alerts
@@ -54,8 +53,8 @@ STEPS = [
 ]
 
 
-def _decoded(spark, value, offset):
-    return decode_alerts(topic(spark, [value], keys=["k"], start_offset=offset), dedupe=False)
+def _record(spark, value, offset):
+    return topic(spark, [value], keys=["k"], start_offset=offset)
 
 
 def test_steps_change_table_and_changelog(spark, tmp_path):
@@ -63,7 +62,7 @@ def test_steps_change_table_and_changelog(spark, tmp_path):
     sink = AlertsSink(table, F.lit(AS_OF).cast("timestamp"), changelog_style=SPLIT)
     first_insert = None
     for batch_id, (value, ops) in enumerate(STEPS):
-        sink(_decoded(spark, value, batch_id), batch_id)
+        sink(_record(spark, value, batch_id), batch_id)
         changes = read_alert_changes(table)
         got = [r["op"] for r in changes.where(F.col("batch_id") == batch_id).orderBy("pos").collect()]
         assert got == ops, (batch_id, got)
@@ -77,9 +76,9 @@ def test_steps_change_table_and_changelog(spark, tmp_path):
 def test_replayed_batch_changes_nothing(spark, tmp_path):
     table = alerts_table(spark, str(tmp_path / "alerts"))
     sink = AlertsSink(table, F.lit(AS_OF).cast("timestamp"), changelog_style=SPLIT)
-    sink(_decoded(spark, STEPS[0][0], 0), 0)
+    sink(_record(spark, STEPS[0][0], 0), 0)
     before = table.last_commit()
-    sink(_decoded(spark, STEPS[0][0], 0), 0)
+    sink(_record(spark, STEPS[0][0], 0), 0)
     assert table.last_commit() == before
 
 
@@ -131,14 +130,21 @@ def test_sequence_numbers_are_dense(spark):
     assert [r["seq"] for r in seq] == list(range(1, 1001))
 
 
+def test_sequence_numbers_are_dense_over_many_rows_with_a_payload(spark):
+    # Range bounds are sampled from rows of this size, so a second computation would draw others.
+    df = spark.range(0, 3_000_000, 1, 8).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), F.lit(40)).alias("payload"))
+    row = sequence_numbers(df, [F.col("k")]).agg(F.min("seq"), F.max("seq"), F.count_distinct("seq")).first()
+    assert tuple(row) == (1, 3_000_000, 3_000_000)
+
+
 def test_batch_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = alerts_table(spark, str(tmp_path / "alerts"))
     sink = AlertsSink(table, F.lit(AS_OF).cast("timestamp"))
     first = json.loads(_alert("x", fetched="2026-03-01T01:00:00.000001"))
     second = dict(first, id="B", fetched_at="2026-03-05T01:00:00.000001")
-    sink(_decoded(spark, json.dumps(first), 0), 0)
+    sink(_record(spark, json.dumps(first), 0), 0)
     before = table.last_commit()["parts"]
-    sink(_decoded(spark, json.dumps(second), 1), 1)
+    sink(_record(spark, json.dumps(second), 1), 1)
     after = table.last_commit()["parts"]
     assert after["2026-03-01"] == before["2026-03-01"]
     assert set(after) == {"2026-03-01", "2026-03-05"}
@@ -150,8 +156,8 @@ def test_new_key_in_an_existing_partition_keeps_its_neighbours(spark, tmp_path):
     sink = AlertsSink(table, F.lit(AS_OF).cast("timestamp"))
     first = json.loads(_alert("x", fetched="2026-03-01T01:00:00.000001"))
     late = dict(first, id="C", fetched_at="2026-03-01T02:00:00.000001")
-    sink(_decoded(spark, json.dumps(first), 0), 0)
-    sink(_decoded(spark, json.dumps(late), 1), 1)
+    sink(_record(spark, json.dumps(first), 0), 0)
+    sink(_record(spark, json.dumps(late), 1), 1)
     assert sorted(r["alert_id"] for r in read_alerts(table).collect()) == ["A", "C"]
 
 
@@ -166,6 +172,6 @@ def test_latest_commit_is_found_without_listing(spark, tmp_path):
     for i in range(13):
         table.commit(spark.createDataFrame([(f"v{i}",)], schema), batch_id=i)
     fresh = KeyedTable(spark, str(tmp_path / "t"), T.StructType([T.StructField("k", T.StringType())]))
-    assert fresh.last_commit()["version"] == 12 and fresh.has_batch(12) and not fresh.has_batch(13)
-    assert [c["batch_id"] for c in fresh.commits()] == list(range(13))
+    assert fresh.last_commit()["version"] == 12
+    assert fresh.commits().count() == 13
     assert [r["k"] for r in fresh.read().collect()] == ["v12"]
