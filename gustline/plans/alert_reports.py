@@ -161,8 +161,14 @@ def early_ended_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     probes = cands.select("city", (F.col("last_seen") + _hour()).alias("t"), "alert_id", F.lit(0).alias("_kind"))
     # Walking each city's times backwards, the latest poll seen so far is the first poll at or after
     # the current time; a running frame keeps this linear in the number of times.
-    w = Window.partitionBy("city").orderBy(F.desc("t"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    looked = polls.unionByName(probes).withColumn("_next", F.last(F.when(F.col("_kind") == 1, F.col("t")), ignorenulls=True).over(w))
+    # A busy city's times are spread over its days; one row per day carries the first poll of the days after it.
+    times = polls.unionByName(probes).withColumn("_day", utc_date(F.col("t")))
+    poll_time = F.when(F.col("_kind") == 1, F.col("t"))
+    later = Window.partitionBy("city").orderBy("_day").rowsBetween(1, Window.unboundedFollowing)
+    days = times.groupBy("city", "_day").agg(F.min(poll_time).alias("_first")).select("city", "_day", F.min("_first").over(later).alias("_later"))
+    w = Window.partitionBy("city", "_day").orderBy(F.desc("t"), F.desc("_kind")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_day = times.withColumn("_next", F.last(poll_time, ignorenulls=True).over(w))
+    looked = same_day.join(days, ["city", "_day"]).withColumn("_next", F.coalesce("_next", "_later"))
     found = looked.where(F.col("_kind") == 0).select("city", "alert_id", F.col("_next").alias("next_seen"))
     out = cands.join(found, ["city", "alert_id"]).where(F.col("next_seen").isNotNull() & (F.col("next_seen") < F.col("expires")))
     return out.select("city", "alert_id", "last_seen", "expires", "next_seen")

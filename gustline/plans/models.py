@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.timefmt import utc_date
 from ..operators.aggregate import tumble_averages
 from ..session import shared_root
 from .common import alerts, observations
@@ -35,7 +36,8 @@ def alert_severity_classifier(spark: SparkSession, tables_dir: str, test_percent
 
     Training rows are the distinct (alert, severity, text) versions in the feed, so
     an alert resent every hour is not weighted by its resends. Alerts are split by
-    a hash of their id, so every version of an alert is on one side. Returns one
+    a hash of their id, so every version of an alert is on one side. Versions without a
+    usable severity (NULL in the result) are predicted, but never learnt from. Returns one
     row per version with its split, the true and predicted severity, and the
     predicted class probability.
     """
@@ -44,7 +46,7 @@ def alert_severity_classifier(spark: SparkSession, tables_dir: str, test_percent
     text = F.concat_ws(" ", F.col("event"), F.col("headline"), F.col("description"))
     versions = (
         rows.select(F.col("id").alias("alert_id"), label.alias("severity"), text.alias("text"))
-        .where(F.col("severity").isin(SEVERITY_CLASSES))
+        .withColumn("severity", F.when(F.col("severity").isin(SEVERITY_CLASSES), F.col("severity")))
         .distinct()
         .withColumn("split", F.when(_held_out(F.col("alert_id"), test_percent), F.lit("test")).otherwise(F.lit("train")))
     )
@@ -61,7 +63,7 @@ def alert_severity_classifier(spark: SparkSession, tables_dir: str, test_percent
             LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=0.01, maxIter=30),
         ]
     )
-    model = pipeline.fit(versions.where(F.col("split") == "train"))
+    model = pipeline.fit(versions.where((F.col("split") == "train") & F.col("severity").isNotNull()))
     labels = model.stages[0].labels
     scored = model.transform(versions)
     named = IndexToString(inputCol="prediction", outputCol="predicted_severity", labels=labels).transform(scored)
@@ -88,15 +90,16 @@ def temperature_nowcast(spark: SparkSession, tables_dir: str, lags: int = 3, tes
     daily = daily.where(F.col("city").isNotNull() & F.col("avg_temperature_c").isNotNull()).select(
         "city", "window_start", F.col("avg_temperature_c").alias("t")
     )
-    w = Window.partitionBy("city").orderBy("window_start")
+    # A lag is the mean of exactly that many days before: NULL where the day is missing.
+    by_day = Window.partitionBy("city").orderBy(F.unix_date(utc_date(F.col("window_start"))))
     lagged = daily
     for k in range(1, lags + 1):
-        lagged = lagged.withColumn(f"lag{k}", F.lag("t", k).over(w))
+        lagged = lagged.withColumn(f"lag{k}", F.max("t").over(by_day.rangeBetween(-k, -k)))
     shared_root(spark)
     lagged = lagged.withColumn("_last_day", F.max("window_start").over(Window.partitionBy("city"))).checkpoint()
     cutoff = lagged.agg(F.max("window_start").alias("m")).first()["m"]
     feature_cols = [f"lag{k}" for k in range(1, lags + 1)]
-    complete = lagged.where(F.col(f"lag{lags}").isNotNull())
+    complete = lagged.dropna(subset=feature_cols)
     is_test = F.col("window_start") > F.lit(cutoff) - F.expr(f"INTERVAL {test_days} DAYS")
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
     model = LinearRegression(featuresCol="features", labelCol="t", regParam=0.1).fit(assembler.transform(complete.where(~is_test)))
@@ -112,7 +115,7 @@ def temperature_nowcast(spark: SparkSession, tables_dir: str, lags: int = 3, tes
         F.col("t").alias("lag1"),
         *[F.col(f"lag{k - 1}").alias(f"lag{k}") for k in range(2, lags + 1)],
     )
-    complete_next = nxt.where(F.col(f"lag{lags}").isNotNull())
+    complete_next = nxt.dropna(subset=feature_cols)
     predicted = model.transform(assembler.transform(complete_next)).select("city", F.col("prediction").alias("_model"))
     out = nxt.join(predicted, "city", "left").select(
         "city",

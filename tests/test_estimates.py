@@ -37,11 +37,12 @@ def test_quantiles_within_rank_error(spark, sf001):
 
 def test_classifier_beats_majority_on_held_out_alerts(spark, sf001):
     out = models.alert_severity_classifier(spark, sf001)
-    test = out.where(F.col("split") == "test")
+    assert out.where("predicted_severity is null").count() == 0
+    test = out.where("split = 'test' and severity is not null")
     n = test.count()
     assert n > 0
     accuracy = test.where(F.col("severity") == F.col("predicted_severity")).count() / n
-    train = out.where(F.col("split") == "train")
+    train = out.where("split = 'train' and severity is not null")
     majority = train.groupBy("severity").count().orderBy(F.desc("count")).first()["severity"]
     baseline = test.where(F.col("severity") == majority).count() / n
     assert accuracy > baseline
@@ -54,5 +55,5 @@ def test_nowcast_forecasts_every_city_and_reports_held_out_error(spark, sf001):
     cities = {r["city"] for r in out}
     assert len(cities) == len(out)
     first = out[0]
-    assert first["model_mae_held_out"] is not None and first["persistence_mae_held_out"] is not None
+    assert first["model_mae_held_out"] < first["persistence_mae_held_out"]
     assert all(r["predicted_avg_temperature_c"] is not None for r in out)
