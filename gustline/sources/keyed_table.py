@@ -152,7 +152,9 @@ class KeyedTable:
         version = 0 if previous is None else previous["version"] + 1
         data = self.new_folder("data")
         cols = [f.name for f in self.schema.fields]
-        rows.select(*cols, self.partition_of(rows).alias("_part")).write.partitionBy("_part").parquet(data)
+        # Rebalancing writes few files for a small partition and still splits a large one.
+        placed = rows.select(*cols, self.partition_of(rows).alias("_part")).hint("rebalance", "_part")
+        placed.write.partitionBy("_part").parquet(data)
         parts = {} if (replace or previous is None) else dict(previous.get("parts", {}))
         fs = self._fs()
         for value in touched:
