@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.alerts import is_kept_severity
+from ..functions.alerts import is_kept_severity, severity_level
 from ..functions.names import display_name
 from ..functions.timefmt import MICROS_PER_HOUR, bucket_start, event_time, parse_offset_time, utc_date
 from ..operators.alerts import latest_per_key, write_order
@@ -34,6 +34,23 @@ def severity_mix_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weekly_severity_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct alerts per city, ISO week and severity level, and the change from the week before.
+
+    A level that falls silent has one more row, with no alerts, unless the feed ends before that week.
+    """
+    rows = _timed_alerts(spark, tables_dir, ["city", "severity", "id"]).where(F.col("id").isNotNull() & F.col("event_time").isNotNull())
+    week = F.to_date(F.date_trunc("week", "event_time"))
+    counts = rows.groupBy("city", week.alias("week_start"), severity_level(F.col("severity")).alias("severity_level")).agg(F.count_distinct("id").alias("n"))
+    # Every count also tells the following week what came before it.
+    part = lambda weeks, alerts, change: F.struct(F.lit(weeks).alias("weeks"), alerts.cast("long").alias("alerts"), change.alias("change"))
+    both = F.explode(F.array(part(0, F.col("n"), F.col("n")), part(1, F.lit(0), -F.col("n"))))
+    told = counts.select("city", "week_start", "severity_level", both.alias("x"))
+    told = told.select("city", F.date_add("week_start", 7 * F.col("x.weeks")).alias("week_start"), "severity_level", "x.alerts", "x.change")
+    latest = rows.agg(F.max(week)).scalar()
+    return told.where(F.col("week_start") <= latest).groupBy("city", "week_start", "severity_level").agg(F.sum("alerts").alias("alerts"), F.sum("change").alias("change"))
+
+
 def approx_distinct_alerts_per_city_day(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct alerts (HyperLogLog++, relative error ``rsd``) and exact messages per city and UTC day."""
     rows = _timed_alerts(spark, tables_dir, ["city", "id"]).where(

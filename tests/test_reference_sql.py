@@ -26,6 +26,7 @@ CASES = [
     (ingest.poll_failures, "endpoint_failures"),
     (observation_reports.observation_gaps, "observation_fetch_gaps"),
     (alert_reports.severity_mix_per_day, "alert_severity_mix"),
+    (alert_reports.weekly_severity_trend, "weekly_severity_changes"),
     (alerts.table_preview, "first_stored_alerts"),
     (ingest.coordinate_conflicts, "shared_coordinates"),
     (ingest.alert_count_per_city, "alert_counts"),
