@@ -4,9 +4,6 @@ Equal vectors are one point, however many they are. Points are dealt into shards
 gets a graph by NN-descent: every point starts with random neighbours, and joins then show it the neighbours of its
 neighbours, of which it keeps the nearest, until few lists still change. A query walks through every shard's graph
 from the same spread of starting points, always on from the nearest points it has seen; the best of all shards follow.
-
-On 51,282 vectors that fill a 64-dimensional sphere evenly, the hardest case, the walks see about a third of all
-points. Clustered vectors need fewer.
 """
 
 from __future__ import annotations
