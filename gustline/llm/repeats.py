@@ -40,19 +40,20 @@ def anchors(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((text.astype(np.uint64) + np.uint64(1)) * power_table(_BASE, len(text)))])
     hashes = mix((sums[RUN:] - sums[:-RUN]) * power_table(pow(_BASE, -1, 1 << 64), len(text))[: len(text) - RUN + 1])
-    # The low bits hold the place within two spans, so that the smallest value also tells where it is.
-    places = np.arange(len(hashes))
-    low = np.uint64(511)
-    marked = (hashes & ~low) | (places % 512).astype(np.uint64)
-    blocks = -(-len(marked) // SPAN)
+    # The low bits hold the place within a block of one span, so that of equal hashes the first is the smallest value.
+    low = np.uint64(255)
+    blocks = -(-len(hashes) // SPAN)
     padded = np.full(blocks * SPAN, np.uint64(2**64 - 1))
-    padded[: len(marked)] = marked
-    padded = padded.reshape(blocks, SPAN)
-    ahead = np.minimum.accumulate(padded, axis=1).ravel()
-    back = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(back[:count], ahead[SPAN - 1 : SPAN - 1 + count])
+    padded[: len(hashes)] = hashes & ~low
+    padded = padded.reshape(blocks, SPAN) | np.arange(SPAN, dtype=np.uint64)
+    ahead = np.minimum.accumulate(padded, axis=1).ravel()[SPAN - 1 : SPAN - 1 + count]
+    back = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()[:count]
+    # A stretch ends in the block where it starts or in the next one, whose places come later.
+    later = (ahead & ~low) < (back & ~low)
+    least, places = np.where(later, ahead, back), np.arange(count)
+    start = np.where(later, places + SPAN - 1, places) // SPAN * SPAN
     # Smallest values are all small: they are mixed again, so that they spread over the buckets.
-    return mix(least & ~low), places[:count] + ((least & low).astype(np.int64) - places[:count]) % 512
+    return mix(least & ~low), start + (least & low).astype(np.int64)
 
 
 def _segments(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, bytes]]:

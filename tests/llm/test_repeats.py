@@ -33,6 +33,17 @@ def test_matches_brute_force(spark):
     assert [tuple(r)[1:4] + (r.kept_sha256,) for r in sorted(got, key=lambda r: r.doc_id)] == brute_force(texts)
 
 
+def test_short_periods_at_any_offset(spark):
+    # Texts made up for the test: a run of one repeated pattern in each, between bytes that occur once.
+    draw = random.Random(4)
+    text = lambda n: "".join(chr(draw.randrange(0x4E00, 0x9FA5)) for _ in range(n // 3)) + "." * (n % 3)
+    patterns = [chr(0x100 + i) for i in range(12)] + [f"{i} word " for i in range(12)]
+    texts = [text(380 + 11 * (i % 12)) + (p * 230)[: 230 // len(p.encode()) * len(p)] + text(300) for i, p in enumerate(patterns)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = remove_repeats(docs).collect()
+    assert [tuple(r)[1:4] + (r.kept_sha256,) for r in sorted(got, key=lambda r: r.doc_id)] == brute_force(texts)
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "".join(chr(97 + i * i % 23) + str(i) for i in range(200))
     docs = spark.createDataFrame([(1, text), (1, text), (None, "a")], "doc_id long, text string")
