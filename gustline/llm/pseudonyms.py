@@ -171,22 +171,60 @@ class Pseudonymiser:
             text = EMAIL.sub(swap, text)
         if "\"" in text or "'" in text:
             text = SECRET.sub(swap, text)
-        return NUMBERS.sub(swap, text), found
+        out, done, start, tried, follows = [], 0, 0, 0, False
+        while True:
+            if not follows:
+                match = NUMBERS.search(text, start)
+                if not match:
+                    return "".join(out) + text[done:], found
+                start = match.start()
+            reading = self._read(text, start, start >= tried)
+            if reading:
+                kind, end, new = reading
+                found[kind] += 1
+                out += [text[done:start], new]
+                done = start = end
+            elif loose := READINGS[-1][1].match(text, start):
+                tried = max(tried, loose.end())
+            # A number that follows a value after a hyphen is read as well.
+            follows = reading is not None and text[start : start + 1] == "-"
+            start += 1
+
+    def _read(self, text: str, start: int, loose: bool) -> tuple[str, int, str] | None:
+        """The first valid reading of what starts here: its kind, end and pseudonym. Only ``loose`` ones have digits in unusual groups."""
+        for kind, pattern in READINGS if loose else READINGS[:-1]:
+            match = pattern.match(text, start)
+            while match:
+                new = self.value(kind, match[0])
+                if new is not None:
+                    return kind, match.end(), new
+                # An account number may have taken in the words after it.
+                match = pattern.match(text, start, start + match[0].rindex(" ")) if kind == "iban" and " " in match[0] else None
+        return None
 
 
 EMAIL = re.compile(r"(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})")
 #: A quoted run of hexadecimal digits that is given to a name for keys.
 SECRET = re.compile(r"""(?P<secret>\b(?:token|secret|password|api[_-]?key|key)\b\s*[=:]\s*(?:"[0-9a-fA-F]{16,}"|'[0-9a-fA-F]{16,}'))""", re.IGNORECASE)
-NUMBERS = re.compile(
-    r"(?=[\d+(A-Z])(?<![\w.+-])(?:"
-    r"(?P<iban>[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)"
-    r"|(?P<card>\d(?:[ -]?\d){12,18})"
-    r"|(?P<address>\d{1,3}(?:\.\d{1,3}){3})"
-    r"|(?P<date>\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?(?P<mark>[./-])\d\d?(?P=mark)\d{4})"
-    r"|(?P<national>\d{3}-\d\d-\d{4})"
-    r"|(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})"
-    r")(?![\w-]|\.\d)"
-)
+#: What may not follow a value. After a hyphen, only another number may.
+_END = r"(?!\w|\.\d|-(?!\d+(?!\w)))"
+#: Kinds of numbers in the order in which they are tried: strict forms first, then cards in their usual groups, the
+#: longest first, and last any digits that a card could have.
+_FORMS = [
+    ("iban", r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"),
+    ("address", r"\d{1,3}(?:\.\d{1,3}){3}"),
+    ("date", r"(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d?-\d\d?-\d{4}|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})"),
+    ("national", r"\d{3}-\d\d-\d{4}"),
+    ("phone", r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,3}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[ .-]\d{3}[ .-]\d{4})"),
+    ("card", r"\d{13,19}"),
+    ("card", r"\d{4}(?:(?: \d{4}){3} \d{1,3}|(?:-\d{4}){3}-\d{1,3})"),
+    ("card", r"\d{4}(?:(?: \d{4}){3}|(?:-\d{4}){3})"),
+    ("card", r"\d{4}(?: \d{6} \d{4,5}|-\d{6}-\d{4,5})"),
+    ("card", r"\d(?:[ -]?\d){12,18}"),
+]
+READINGS = [(kind, re.compile(form + _END)) for kind, form in _FORMS]
+#: Where a number of any kind may start.
+NUMBERS = re.compile(rf"(?=[\d+(A-Z])(?<![\w.+-])(?:{'|'.join(form for _, form in _FORMS)}){_END}")
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:

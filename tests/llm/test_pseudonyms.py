@@ -34,6 +34,29 @@ def test_formats_are_kept_and_values_reversed():
         assert there.replace(f"x {value} y") == (f"x {value} y", {})
 
 
+def test_values_followed_by_other_numbers():
+    # Invented values: cards before a security code, an expiry date or an amount, neighbouring dates, an account before a word.
+    there = Pseudonymiser(KEY)
+    own = lambda kind, value: there.value(kind, value)
+    card, date = "4111 1111 1111 1111", "2021-03-04"
+    plain = card.replace(" ", "")
+    for text, values in {
+        f"{card} 123": [("card", card)],
+        f"{plain} 12/27": [("card", plain)],
+        f"{plain}-123": [("card", plain)],
+        f"17 {card} 99": [("card", card)],
+        f"{date} 2021-03-05": [("date", date), ("date", "2021-03-05")],
+        f"{date}-2021-03-05": [("date", date), ("date", "2021-03-05")],
+        f"078-05-1120 {date}": [("national", "078-05-1120"), ("date", date)],
+        "GB82 WEST 1234 5698 7654 32 AND 1234": [("iban", "GB82 WEST 1234 5698 7654 32")],
+    }.items():
+        expected = text
+        for kind, value in values:
+            expected = expected.replace(value, own(kind, value))
+        new, found = there.replace(f"x {text} y")
+        assert new == f"x {expected} y" and sum(found.values()) == len(values), text
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.text(st.sampled_from("0123456789.-+() @ab:/\"'="), max_size=60))
 def test_any_text_can_be_reversed_value_by_value(text):
