@@ -7,6 +7,9 @@ blockwise: ranks of a sparse cover sample, one position in ``PERIOD``, are compu
 are sorted one residue at a time, where a sample rank settles all but ``PERIOD`` bytes of a comparison.
 Aligned copies have equal residues, so a single sample position per period covers all differences. Memory is
 bounded by the bucket, and comparisons are exact.
+
+An anchor that very many stretches share is not sorted, since all of them would meet in one bucket. Its stretches
+are counted by a 128-bit digest of their bytes instead, which spreads them over all buckets.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ LENGTH, PERIOD = 200, 40
 RUN = 64
 #: Characters of text for each bucket. Sorting takes some 50 times the bytes of the candidates in a bucket.
 BUCKET_TEXT = 1 << 23
+#: Anchors that occur more often have their stretches counted by digest.
+FREQUENT = 1000
 _BASE = 0x9E3779B97F4A7C15
 SPAN = LENGTH - RUN + 1
 
@@ -66,6 +71,85 @@ def _segments(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray, n
             yield i, first, np.diff(np.append(first, len(value))), value[first], place[first], raw
 
 
+#: A stretch by the two halves of its digest, and how often it occurs.
+STRETCH = np.dtype([("high", "<u8"), ("low", "<u8"), ("n", "<i8")])
+
+
+def _digests(segment: bytes) -> np.ndarray:
+    """The digest of every stretch of a segment."""
+    found = b"".join(hashlib.blake2b(segment[i : i + LENGTH], digest_size=16).digest() for i in range(len(segment) - LENGTH + 1))
+    return np.frombuffer(found, "<u8").reshape(-1, 2)
+
+
+def _summed(rows: np.ndarray) -> np.ndarray:
+    """One row for each stretch, in order, with its numbers added up."""
+    rows = rows[np.lexsort((rows["low"], rows["high"]))]
+    if len(rows):
+        first = np.flatnonzero(np.concatenate([[True], (rows["high"][1:] != rows["high"][:-1]) | (rows["low"][1:] != rows["low"][:-1])]))
+        total = np.add.reduceat(rows["n"], first)
+        rows = rows[first]
+        rows["n"] = total
+    return rows
+
+
+def _frequent_segments(texts: list[str], known: SortedTable, frequent: int) -> dict[bytes, list[tuple[int, int]]]:
+    """Segments whose anchor is frequent, each with the texts and places where it occurs, in order."""
+    parts, found = list(_segments(texts)), {}
+    times = known.find(np.concatenate([p[3] for p in parts])) if parts else np.empty(0, np.int32)
+    for (i, first, number, _, _, raw), end in zip(parts, np.cumsum([len(p[1]) for p in parts], dtype=np.int64).tolist(), strict=True):
+        hit = times[end - len(first) : end] > frequent
+        for a, n in zip(first[hit].tolist(), number[hit].tolist(), strict=True):
+            found.setdefault(raw[a : a + n + LENGTH - 1], []).append((i, a))
+    return found
+
+
+def _frequent_spans(docs: DataFrame, known: SortedTable, frequent: int, folder: str, bits: int) -> DataFrame:
+    """Byte ranges (key, begin, end) of repeated stretches whose anchor is frequent; ``docs`` has the columns key and text."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in chunks(batches, 1, 4 << 20):
+            found = _frequent_segments(texts, known, frequent)
+            digests = [_digests(segment) for segment in found]
+            rows = np.empty(sum(map(len, digests)), STRETCH)
+            if digests:
+                rows["high"], rows["low"] = np.concatenate(digests).T
+                rows["n"] = np.repeat([len(places) for places in found.values()], [len(d) for d in digests])
+            rows = _summed(rows)
+            yield dealt(rows, rows["high"], bits)
+
+    def keep_repeated(table: pa.Table) -> pa.Table:
+        rows = _summed(np.concatenate([np.frombuffer(x.as_buffer(), STRETCH) for x in table.column("rows")]))
+        rows = rows[rows["n"] > 1]
+        save(folder, f"stretches-{table.column('bucket')[0].as_py()}", rows["high"], rows["low"])
+        return pa.table({"n": pa.array([len(rows)])})
+
+    docs.mapInArrow(count, "bucket long, rows binary").groupBy("bucket").applyInArrow(keep_repeated, "n long").agg(F.sum("n")).collect()
+    repeated = SortedTable(folder, "stretches", bits, np.dtype("<u8"))
+
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, texts in chunks(batches, 1, 4 << 20):
+            found = _frequent_segments(texts, known, frequent)
+            if not found:
+                continue
+            digests = [_digests(segment) for segment in found]
+            high, low = np.concatenate(digests).T
+            hits = np.split(repeated.find(high) == low, np.cumsum([len(d) for d in digests])[:-1])
+            ranges = []
+            for hit, places in zip(hits, found.values(), strict=True):
+                edges = np.flatnonzero(np.diff(np.concatenate([[0], hit.astype(np.int8), [0]]))).tolist()
+                ranges += [(i, a + begin, a + end + LENGTH - 1) for begin, end in zip(edges[::2], edges[1::2], strict=True) for i, a in places]
+            joined: list[list[int]] = []
+            for i, begin, end in sorted(ranges):
+                if joined and joined[-1][0] == i and begin <= joined[-1][2]:
+                    joined[-1][2] = max(end, joined[-1][2])
+                else:
+                    joined.append([i, begin, end])
+            who, begins, ends = zip(*joined, strict=True) if joined else ((), (), ())
+            yield pa.RecordBatch.from_arrays([rows.column(0).take(pa.array(who, pa.int64())), pa.array(begins, pa.int64()), pa.array(ends, pa.int64())], ["key", "begin", "end"])
+
+    return docs.mapInArrow(locate, "key binary, begin long, end long")
+
+
 def repeated_stretches(segments: list[bytes], leads: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which stretches occur more than once: their segments, and their places in them, in order.
 
@@ -118,7 +202,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "repeats")
     size = docs.agg(F.sum(F.length(text_col))).first()[0] or 0
     bits = max(0, (size // BUCKET_TEXT).bit_length())
-    once = np.dtype([("anchor", "<u8"), ("n", "<i4")])
+    once, frequent = np.dtype([("anchor", "<u8"), ("n", "<i4")]), FREQUENT
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in chunks(batches, 0, 4 << 20):
@@ -131,19 +215,20 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def keep_repeated(table: pa.Table) -> pa.Table:
         rows = np.concatenate([np.frombuffer(x.as_buffer(), once) for x in table.column("rows")])
         values, index = np.unique(rows["anchor"], return_inverse=True)
-        values = values[np.bincount(index, rows["n"]) > 1]
-        save(folder, f"anchors-{table.column('bucket')[0].as_py()}", values, np.ones(len(values), "<i4"))
-        return pa.table({"n": pa.array([len(values)])})
+        times = np.minimum(np.bincount(index, rows["n"]), 2**31 - 1).astype("<i4")
+        save(folder, f"anchors-{table.column('bucket')[0].as_py()}", values[times > 1], times[times > 1])
+        return pa.table({"n": pa.array([int((times > frequent).sum())])})
 
     counted = docs.where(F.length(text_col) > 0).select(text_col).mapInArrow(count, "bucket long, rows binary")
-    counted.groupBy("bucket").applyInArrow(keep_repeated, "n long").agg(F.sum("n")).collect()
+    n_frequent = counted.groupBy("bucket").applyInArrow(keep_repeated, "n long").agg(F.sum("n")).first()[0] or 0
     known = SortedTable(folder, "anchors", bits, np.dtype("<i4"))
 
     def candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches, 1, 4 << 20):
             keys, found = rows.column(0).to_pylist(), {}
             parts = list(_segments(texts))
-            hits = known.find(np.concatenate([p[3] for p in parts])) > 0 if parts else np.empty(0, bool)
+            times = known.find(np.concatenate([p[3] for p in parts])) if parts else np.empty(0, np.int32)
+            hits = (times > 0) & (times <= frequent)
             ends = np.cumsum([len(p[1]) for p in parts], dtype=np.int64)
             for (i, first, number, value, place, raw), end in zip(parts, ends.tolist(), strict=True):
                 hit = hits[end - len(first) : end]
@@ -172,12 +257,16 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         begin, end = np.concatenate([place[first], 0 * several]), np.concatenate([place[last] + LENGTH if len(owner) else place, counts[several] + LENGTH - 1])
         return pa.table({"places": places.take(pa.array(who)), "begin": pa.array(begin, pa.int64()), "end": pa.array(end, pa.int64())})
 
-    segments = docs.where(F.length(text_col) > 0).select(_key(id_col, text_col).alias("key"), text_col).mapInArrow(
+    keyed = docs.where(F.length(text_col) > 0).select(_key(id_col, text_col).alias("key"), text_col)
+    segments = keyed.mapInArrow(
         candidates, "bucket long, lead long, n long, segment binary, places array<struct<key: binary, at: long>>"
     )
     spans = segments.groupBy("bucket").applyInArrow(sort_bucket, "places array<struct<key: binary, at: long>>, begin long, end long")
     spans = spans.select(F.explode("places").alias("place"), "begin", "end")
-    spans.select("place.key", (F.col("place.at") + F.col("begin")).alias("begin"), (F.col("place.at") + F.col("end")).alias("end")).write.parquet(f"{folder}/spans")
+    spans = spans.select("place.key", (F.col("place.at") + F.col("begin")).alias("begin"), (F.col("place.at") + F.col("end")).alias("end"))
+    if n_frequent:
+        spans = spans.union(_frequent_spans(keyed, known, frequent, folder, bits))
+    spans.write.parquet(f"{folder}/spans")
     return spark.read.parquet(f"{folder}/spans")
 
 

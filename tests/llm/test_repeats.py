@@ -2,6 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
+from gustline.llm import repeats as module
 from gustline.llm.repeats import LENGTH, remove_repeats
 
 
@@ -44,6 +45,26 @@ def test_short_periods_at_any_offset(spark):
     assert [tuple(r)[1:4] + (r.kept_sha256,) for r in sorted(got, key=lambda r: r.doc_id)] == brute_force(texts)
 
 
+def test_frequent_anchors_are_not_sorted_together(spark, monkeypatch):
+    # Texts made up for the test: one passage in most of them, whole or in part, each between bytes of its own.
+    monkeypatch.setattr(module, "FREQUENT", 20, raising=False)
+    sort = module.repeated_stretches
+
+    def small_sort(segments, leads, counts):
+        assert len(segments) < 100
+        return sort(segments, leads, counts)
+
+    monkeypatch.setattr(module, "repeated_stretches", small_sort)
+    draw = random.Random(5)
+    text = lambda n: "".join(draw.choice("abcdefgh é") for _ in range(n))
+    passage = text(500)
+    texts = [text(draw.randrange(300)) + passage[draw.randrange(3) * 40 :] + text(draw.randrange(300)) for _ in range(120)]
+    texts += [text(400), text(100) + "-" * 300 + text(50), texts[0], None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    got = remove_repeats(docs).collect()
+    assert [tuple(r)[1:4] + (r.kept_sha256,) for r in sorted(got, key=lambda r: r.doc_id)] == brute_force(texts)
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = "".join(chr(97 + i * i % 23) + str(i) for i in range(200))
     docs = spark.createDataFrame([(1, text), (1, text), (None, "a")], "doc_id long, text string")
