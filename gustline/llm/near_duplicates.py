@@ -7,11 +7,12 @@ that end. Coordinates agree for two sets as often as their Jaccard similarity sa
 of independent samples. Groups of coordinates form bands; documents that share a band are compared on their
 full sets, and links join documents into components.
 
-Nothing grows with the square of a group. Equal sets are one class from the start. Within a bucket, all
+Hardly anything grows with the square of a group. Equal sets are one class from the start. Within a bucket, all
 members are compared with one of them, which joins a large group of true copies at once. Only buckets that
 still hold several components go on: small ones compare their members, those of large ones get a longer sketch
-with wider bands, which parts all but the most similar. What is still crowded after the longest sketch is compared
-bucket by bucket inside one task, set against sets.
+with wider bands, which parts all but the most similar. What is still crowded after the longest sketch is cut into
+blocks of bounded size, and tasks compare two blocks each, set against sets. That work alone grows with the square of
+a bucket, but neither the memory of a task nor its time does.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from .words import mix, runs, word_hashes
 SKETCHES = [(4, 24), (8, 64), (16, 256)]
 #: Buckets with up to so many classes compare their members directly.
 SMALL_BUCKET = 16
+#: Shingles in each of the two blocks that a task compares; it takes some 100 bytes for each.
+BLOCK_SHINGLES = 1 << 20
 
 
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
@@ -139,7 +142,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _linked_within(members: DataFrame, percent: int) -> DataFrame:
-    """Links between the components of each bucket, found from the sets of its members without a row for each pair."""
+    """Links between the components of each bucket, found from the sets of its members without a row for each pair.
+
+    ``members`` has the columns bucket, volume (all shingles of the bucket), class, root and shingles. Every two blocks
+    of a bucket meet in one group.
+    """
+    blocks = F.ceil(F.col("volume") / BLOCK_SHINGLES)
+    own, others = F.pmod(F.xxhash64("class"), blocks).alias("block"), F.sequence(F.lit(0).cast("long"), blocks - 1)
+    dealt = members.select("bucket", "class", "root", "shingles", own, F.explode(others).alias("other"))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
     def link(table: pa.Table) -> pa.Table:
         classes = table.column("class").to_pylist()
@@ -149,7 +160,8 @@ def _linked_within(members: DataFrame, percent: int) -> DataFrame:
         codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
         roots = np.unique(np.array([r.hex() for r in table.column("root").to_pylist()]), return_inverse=True)[1]
         found, mark = [], np.zeros(int(codes.max()) + 1, np.int64)
-        for i, (start, size) in enumerate(zip(starts.tolist(), sizes.tolist(), strict=True)):
+        for i in np.flatnonzero(table.column("block").to_numpy() == table.column("low").to_numpy()).tolist():
+            start, size = int(starts[i]), int(sizes[i])
             own = codes[start : start + size]
             mark[own] = 1
             common = np.add.reduceat(mark[codes], starts)
@@ -160,7 +172,7 @@ def _linked_within(members: DataFrame, percent: int) -> DataFrame:
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
 
-    return members.select("bucket", "class", "root", "shingles").groupBy("bucket").applyInArrow(link, "a binary, b binary")
+    return dealt.drop("other").groupBy("bucket", "low", "high").applyInArrow(link, "a binary, b binary")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,7 +199,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     for turn in range(len(SKETCHES)):
         # Of each bucket, the member that comes first in one order of all classes is compared with the others.
         first = F.min(F.struct(F.xxhash64(F.lit(turn), "class").alias("h"), "class", "n")).alias("first")
-        groups = stored(buckets.groupBy("bucket").agg(first, F.count("*").alias("size")).where("size > 1"), f"groups-{turn}")
+        volume = [F.sum("n").alias("volume")] if turn + 1 == len(SKETCHES) else []
+        groups = stored(buckets.groupBy("bucket").agg(first, F.count("*").alias("size"), *volume).where("size > 1"), f"groups-{turn}")
         buckets = stored(buckets.join(groups, "bucket"), f"buckets-{turn}")
         if sets is None:
             members = buckets.select("class").distinct().join(classes.select("class", "id"), "class")
@@ -214,7 +227,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         if turn + 1 < len(SKETCHES):
             buckets = _further_bands(large, sets, *SKETCHES[turn + 1])
         else:
-            crowded = labelled.where(~small).select("bucket", "class", "root").join(sets, "class")
+            crowded = labelled.where(~small).select("bucket", "volume", "class", "root").join(sets, "class")
             edges = edges.union(stored(_linked_within(crowded, percent), "crowded"))
     roots = component_roots(edges)
     grouped = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from gustline.llm import near_duplicates as module
 from gustline.llm.near_duplicates import near_duplicates, sketch
@@ -72,6 +73,24 @@ def test_crowded_buckets(spark, monkeypatch):
     assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in got) == brute_force(rows, 3, 82)
 
 
+def test_crowded_buckets_are_compared_in_blocks(spark, monkeypatch):
+    """One bucket of many sets: no task gets them all, and every similar pair is linked."""
+    monkeypatch.setattr(module, "BLOCK_SHINGLES", 500, raising=False)
+    sets = [np.array([*range(80), *range(1000 + i // 2 * 20, 1020 + i // 2 * 20)], np.uint64) for i in range(40)]
+    rows = [("b", 4000, bytes([i]), bytes([i]), s.tobytes()) for i, s in enumerate(sets)]
+    members = spark.createDataFrame(rows, "bucket string, volume long, class binary, root binary, shingles binary")
+    apply, sizes = GroupedData.applyInArrow, []
+
+    def counted(groups, function, schema):
+        sizes.extend(r["count"] for r in groups.count().collect())
+        return apply(groups, function, schema)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counted)
+    links = module._linked_within(members, 90).collect()
+    assert max(sizes) < 40
+    assert {frozenset((r.a[0], r.b[0])) for r in links} == {frozenset((i, i + 1)) for i in range(0, 40, 2)}
+
+
 def test_repeated_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (1, "u v w x y z"), (2, "u v w x y z"), (None, "q r s t u v")], "doc_id long, text string")
     assert sorted((str(r.doc_id), r.component_id, r.group_size) for r in near_duplicates(docs).collect()) == [("1", 1, 2), ("1", 1, 2), ("1", 1, 2), ("2", 1, 2), ("None", None, 1)]
