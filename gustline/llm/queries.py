@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_run_folder
 from ..sources.tables import read_table
-from . import exact_dedup, language_model, near_duplicates, neighbours, packing, pseudonyms, repeats, tokens, toxicity, url_filter
+from . import compression_rules, exact_dedup, language_model, near_duplicates, neighbours, packing, pseudonyms, repeats, tokens, toxicity, url_filter
 
 
 def id_remainder(parts: int) -> Column:
@@ -79,3 +79,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest neighbours by inner product of every twentieth vector."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def natural_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are neither too short nor repetitive nor noise, with the counts that tell."""
+    return compression_rules.judge_texts(read_table(spark, tables_dir, "documents"))
