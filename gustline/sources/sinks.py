@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import TOPIC_SCHEMA
+from ..session import new_run_folder
+from .tables import path_exists
+
+#: Readers of a folder skip names that start like this.
+_OFFSETS = "_next_offsets"
 
 
 def as_topic_records(df: DataFrame, key: Column, value: Column, timestamp: Column | None = None, partitions: int = 3) -> DataFrame:
@@ -24,18 +29,34 @@ def as_topic_records(df: DataFrame, key: Column, value: Column, timestamp: Colum
     )
 
 
+def _next_offsets(spark: SparkSession, folder: str) -> dict[int, int]:
+    """The next free offset of each topic partition, from the small table kept beside the records."""
+    if path_exists(spark, f"{folder}/{_OFFSETS}"):
+        kept = spark.read.parquet(f"{folder}/{_OFFSETS}")
+    elif path_exists(spark, folder):  # written by something else: its records are read once
+        kept = spark.read.schema(TOPIC_SCHEMA).parquet(folder).select("partition", (F.col("offset") + 1).alias("next"))
+    else:
+        return {}
+    return {r["partition"]: r["next"] for r in kept.groupBy("partition").agg(F.max("next").alias("next")).collect()}
+
+
 def write_topic_segment(records: DataFrame, folder: str) -> str:
     """Append one segment of topic records under ``folder``; a file-topic stream picks it up.
 
-    Offsets continue after the greatest one the topic partition already holds, so a topic takes one writer at a time.
+    Offsets continue after those that the topic partition already holds, in the order of the records' own. They are
+    reserved in a small table before the records appear, so a poll that dies leaves a gap and none is given twice. A
+    topic takes one writer at a time.
     """
-    spark = records.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
-        ends = spark.read.schema(TOPIC_SCHEMA).parquet(folder).groupBy("partition").agg(F.max("offset").alias("_end"))
-        shifted = F.col("offset") + F.coalesce(F.col("_end") + F.lit(1), F.lit(0))
-        records = records.join(ends, "partition", "left").withColumn("offset", shifted).select(*records.columns)
-    records.write.mode("append").parquet(folder)
+    spark, staged = records.sparkSession, new_run_folder(records.sparkSession, "segment")
+    records.write.parquet(staged)
+    segment, start = spark.read.schema(TOPIC_SCHEMA).parquet(staged), _next_offsets(spark, folder)
+    sizes = segment.groupBy("partition").agg((F.max("offset") + 1).alias("n")).collect()
+    if not sizes:
+        return folder
+    ends = [(r["partition"], start.get(r["partition"], 0) + r["n"]) for r in sizes]
+    spark.createDataFrame(ends, "partition int, next long").coalesce(1).write.mode("append").parquet(f"{folder}/{_OFFSETS}")
+    first = F.create_map(*[F.lit(x) for r in sizes for x in (r["partition"], start.get(r["partition"], 0))])
+    segment.withColumn("offset", F.col("offset") + first[F.col("partition")]).write.mode("append").parquet(folder)
     return folder
 
 

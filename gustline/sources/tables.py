@@ -14,6 +14,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark reads."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One input table (``<tables_dir>/<name>.parquet``)."""
     return spark.read.parquet(table_path(tables_dir, name))
@@ -31,8 +37,7 @@ def stream_topic(spark: SparkSession, path: str, max_files_per_trigger: int | No
     trigger picks up files not yet seen. The checkpoint remembers which files were
     read, so a restart resumes where the last committed batch stopped.
     """
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location):
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"no topic at {path}")
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:

@@ -1,18 +1,18 @@
 """The alerts job: filter and enrich alert messages, keep the latest version per alert id.
 
 Each micro-batch is enriched, checked against the table's constraints (refused
-rows go to a rejects folder), reduced to the last accepted write per alert id and
-upserted into the keyed table. The table stores each row's write order, so a late
-record carrying an older write never replaces a newer one, and ``insert_time``
+rows go to the table's rejects), reduced to the last accepted write per alert id and
+upserted into the keyed table. The table stores each row's write order, so a record
+that carries an older write, or comes twice, changes nothing, and ``insert_time``
 (the key's first write) survives updates. Optionally the batch's net row changes
-are published to a changelog folder under the same atomic commit, so table and
-changelog always agree, also after a retried batch.
+are published, from the same stored rows that the table takes over, so table and
+changelog agree, also after a repeated batch.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from typing import Callable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +20,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.alerts import accepted_alerts, enrich_alerts, latest_per_key, rejected_alerts, write_order
-from ..operators.changelog import SPLIT, change_capture
+from ..operators.changelog import change_capture
 from ..operators.decode import decode_alerts
 from ..operators.upsert import upsert_merge
 from ..schemas import ALERT_STORED_COLUMNS, ALERT_WRITTEN_COLUMNS, STORED_ALERT_SCHEMA
-from ..functions.timefmt import utc_date
-from ..sources.keyed_table import KeyedTable
-from ..sources.sinks import write_rejects
 from ..sources.tables import stream_topic
-from .positions import merged_offsets, merged_with, unmerged
+from ..sources.upsert_table import UpsertTable, batch_label
 
 ORDER_COL = "_write_order"
 _ORDER_TYPE = T.StructType(
@@ -42,33 +39,33 @@ _ORDER_TYPE = T.StructType(
 TABLE_SCHEMA = T.StructType(STORED_ALERT_SCHEMA.fields + [T.StructField(ORDER_COL, _ORDER_TYPE)])
 
 
-def insert_day(rows: DataFrame) -> Column:
-    """The UTC day of a row's first insert: the partition the alerts table stores it in.
+#: Parts of the alerts table. Each batch rewrites the parts of its keys, so a part of the final table should fit a few tasks.
+BUCKETS = 64
 
-    A key never changes partition (its insert time survives updates), and alerts
-    still being written were inserted recently, so a batch touches few partitions.
-    """
-    return F.coalesce(utc_date(F.col("insert_time")).cast("string"), F.lit("none"))
+
+def key_bucket(rows: DataFrame) -> Column:
+    """The part of a table of alerts that stores a row, by a hash of its id."""
+    return F.lpad(F.pmod(F.xxhash64("alert_id"), F.lit(BUCKETS)).cast("string"), 3, "0")
 
 
-def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored alerts table, partitioned by day of first insert."""
-    return KeyedTable(spark, path, TABLE_SCHEMA, partition_of=insert_day)
+def alerts_table(spark: SparkSession, path: str) -> UpsertTable:
+    """The stored alerts table, in hash buckets of the alert id."""
+    return UpsertTable(spark, path, TABLE_SCHEMA, key_bucket)
 
 
-def read_alerts(table: KeyedTable) -> DataFrame:
+def read_alerts(table: UpsertTable) -> DataFrame:
     """The stored alerts table as readers see it: the 18 stored columns."""
     return table.read().select(*ALERT_STORED_COLUMNS)
 
 
-def read_alert_rejects(table: KeyedTable) -> DataFrame | None:
-    """Every refused alert row the job has committed, with its reason (None if there are none)."""
-    return table.side_rows("rejects")
+def read_alert_rejects(table: UpsertTable) -> DataFrame | None:
+    """Every refused alert row with its reason (None if there are none)."""
+    return table.read_log("rejects")
 
 
-def read_alert_changes(table: KeyedTable) -> DataFrame | None:
-    """The published changelog: every committed batch's net row changes."""
-    return table.side_rows("changes")
+def read_alert_changes(table: UpsertTable) -> DataFrame | None:
+    """The published changelog: every batch's net row changes."""
+    return table.read_log("changes")
 
 
 def key_writes(accepted: DataFrame) -> DataFrame:
@@ -84,84 +81,63 @@ class AlertsSink:
 
     def __init__(
         self,
-        table: KeyedTable,
+        table: UpsertTable,
         as_of: Column | None = None,
         offset_mode: str = "instant",
         changelog_style: str | None = None,
         interrupt: Callable[[str, int], None] | None = None,
-        rebuild: bool = False,
     ):
-        self.table = table
-        self.as_of = as_of
-        self.offset_mode = offset_mode
-        self.changelog_style = changelog_style
-        self.interrupt = interrupt
-        self.rebuild = rebuild
-
-    def _checkpoint(self, stage: str, batch_id) -> None:
-        if self.interrupt is not None:
-            self.interrupt(stage, batch_id)
-
-    def _partitions_touched(self, writes: DataFrame, clock: Column) -> DataFrame:
-        """Stored rows of every partition the batch writes into (empty on a rebuild).
-
-        That is the partitions holding keys the batch updates, plus the partitions
-        its new keys are inserted into (which may already hold other keys). Only the
-        key and insert time are read to find them; full rows are read for them alone.
-        """
-        if self.rebuild or self.table.last_commit() is None:
-            return self.table.spark.createDataFrame([], TABLE_SCHEMA)
-        stored = self.table.read()
-        known = stored.select("alert_id", insert_day(stored).alias("_p")).join(writes.select("alert_id"), "alert_id", "left_semi")
-        fresh = writes.join(known, "alert_id", "left_anti").select(F.coalesce(F.col("_first_write"), clock).alias("insert_time"))
-        days = known.select("_p").unionByName(fresh.select(insert_day(fresh).alias("_p"))).distinct()
-        parts = sorted(r["_p"] for r in days.collect())
-        return self.table.read(parts)
-
-    def __call__(self, batch: DataFrame, batch_id: int | None) -> None:
-        merged = None if self.rebuild else merged_offsets(self.table)
-        fresh = unmerged(batch, merged)
-        if merged is not None and fresh.isEmpty():
+        self.table, self.as_of, self.offset_mode, self.changelog_style = table, as_of, offset_mode, changelog_style
+        self.interrupt = interrupt or (lambda stage, batch_id: None)
+
+    def _writes(self, records: DataFrame, batch: str, batch_id: int | None, clock: Column) -> DataFrame:
+        """The last accepted write of each alert; refused rows go to the table's rejects."""
+        enriched = enrich_alerts(decode_alerts(records), clock, self.offset_mode)
+        self.table.write_log("rejects", batch, rejected_alerts(enriched).withColumn("batch_id", F.lit(batch_id).cast("long")))
+        self.interrupt("rejects_written", batch_id)
+        return key_writes(accepted_alerts(enriched)).persist()
+
+    def _merged(self, stored: DataFrame, writes: DataFrame, clock: Column) -> DataFrame:
+        return upsert_merge(stored, writes, ["alert_id"], ALERT_WRITTEN_COLUMNS, now=clock, order_col=ORDER_COL, batch_insert_time="_first_write")
+
+    def _clock(self) -> Column:
+        """One time for the whole batch, so that each of its steps judges activity alike."""
+        return F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp") if self.as_of is None else self.as_of
+
+    def __call__(self, records: DataFrame, batch_id: int) -> None:
+        batch = batch_label(records, batch_id)
+        if not self.table.is_staged(batch) and not self._stage(records, batch, batch_id):
             return
-        cached = []
+        self.interrupt("before_commit", batch_id)
+        self.table.apply()
+
+    def _stage(self, records: DataFrame, batch: str, batch_id: int) -> bool:
+        """Prepare the new content of all parts with keys of this batch; False if it writes nothing."""
+        clock = self._clock()
+        writes = self._writes(records, batch, batch_id, clock)
         try:
-            # One clock value per micro-batch, so every action of the batch sees the same time.
-            clock = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp") if self.as_of is None else self.as_of
-            enriched = enrich_alerts(decode_alerts(fresh), clock, self.offset_mode)
-            rejects_folder = self.table.new_folder("rejects")
-            write_rejects(rejected_alerts(enriched).withColumn("batch_id", F.lit(batch_id)), rejects_folder)
-            self._checkpoint("rejects_written", batch_id)
-            writes = key_writes(accepted_alerts(enriched)).persist()
-            cached.append(writes)
-            previous = self._partitions_touched(writes, clock)
-            state = upsert_merge(
-                previous,
-                writes,
-                ["alert_id"],
-                ALERT_WRITTEN_COLUMNS,
-                now=clock,
-                order_col=ORDER_COL,
-                batch_insert_time="_first_write",
-            ).persist()
-            cached.append(state)
-            extra = {"rejects": [rejects_folder], "rebuild": self.rebuild}
+            parts = self.table.parts(writes)
+            stored = self.table.read(parts)
             if self.changelog_style:
-                touched = writes.select("alert_id")
-                before = previous.join(touched, "alert_id", "left_semi").select(*ALERT_STORED_COLUMNS)
-                after = state.join(touched, "alert_id", "left_semi").select(*ALERT_STORED_COLUMNS)
+                touched = stored.join(writes.select("alert_id"), "alert_id", "left_semi")
+                before, after = (rows.select(*ALERT_STORED_COLUMNS) for rows in (touched, self._merged(touched, writes, clock)))
                 changes = change_capture(before, after, ["alert_id"], ALERT_STORED_COLUMNS, self.changelog_style)
-                changes_folder = self.table.new_folder("changes")
-                changes.withColumn("batch_id", F.lit(batch_id)).write.parquet(changes_folder)
-                extra["changes"] = [changes_folder]
-                self._checkpoint("changes_written", batch_id)
-            positions = self.table.new_folder("positions")
-            merged_with(fresh, merged).write.parquet(positions)
-            touched = sorted(r["p"] for r in state.select(insert_day(state).alias("p")).distinct().collect())
-            self._checkpoint("before_commit", batch_id)
-            self.table.commit_partitions(state, touched, batch_id, replace=self.rebuild, positions=positions, **extra)
+                self.table.write_log("changes", batch, changes.withColumn("batch_id", F.lit(batch_id).cast("long")))
+                self.interrupt("changes_written", batch_id)
+            if parts:
+                self.table.stage(batch, self._merged(stored, writes, clock), parts)
+        finally:
+            writes.unpersist()
+        return bool(parts)
+
+    def rebuild(self, records: DataFrame) -> None:
+        """Replace the table by what the given records alone make of it."""
+        clock = self._clock()
+        writes = self._writes(records, batch_label(records, None), None, clock)
+        try:
+            self.table.overwrite(self._merged(self.table.spark.createDataFrame([], TABLE_SCHEMA), writes, clock))
         finally:
-            for frame in cached:
-                frame.unpersist()
+            writes.unpersist()
 
 
 def start_alerts_stream(
@@ -189,41 +165,19 @@ def start_alerts_stream(
     return writer.start()
 
 
-def run_alerts_stream(
-    spark: SparkSession,
-    topic_path: str,
-    table_path: str,
-    checkpoint: str,
-    as_of: Column | None = None,
-    offset_mode: str = "instant",
-    changelog_style: str | None = None,
-    max_files_per_trigger: int | None = None,
-    interrupt: Callable[[str, int], None] | None = None,
-) -> KeyedTable:
-    """Run the alerts job until every available record is merged, then return the table."""
-    query = start_alerts_stream(
-        spark, topic_path, table_path, checkpoint, as_of, offset_mode, changelog_style, max_files_per_trigger, interrupt, None
-    )
-    query.awaitTermination()
+def run_alerts_stream(spark: SparkSession, topic_path: str, table_path: str, checkpoint: str, **options) -> UpsertTable:
+    """Run the alerts job until every available record is merged, then return the table.
+
+    ``options`` are those of ``start_alerts_stream``, except the trigger.
+    """
+    start_alerts_stream(spark, topic_path, table_path, checkpoint, trigger_interval=None, **options).awaitTermination()
     return alerts_table(spark, table_path)
 
 
 def backfill_alerts(
     spark: SparkSession, records: DataFrame, table_path: str, as_of: Column | None = None, offset_mode: str = "instant"
-) -> KeyedTable:
+) -> UpsertTable:
     """Rebuild the alerts table from a whole topic read as a batch, with the stream's rules."""
     table = alerts_table(spark, table_path)
-    AlertsSink(table, as_of, offset_mode, rebuild=True)(records, None)
+    AlertsSink(table, as_of, offset_mode).rebuild(records)
     return table
-
-
-__all__ = [
-    "SPLIT",
-    "AlertsSink",
-    "alerts_table",
-    "backfill_alerts",
-    "read_alerts",
-    "read_alert_changes",
-    "run_alerts_stream",
-    "start_alerts_stream",
-]

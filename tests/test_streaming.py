@@ -50,7 +50,6 @@ def test_update_stream_final_means_use_every_record(spark, tmp_path):
     table = run_averages_stream(spark, folder, str(tmp_path / "table"), str(tmp_path / "ckpt"), max_files_per_trigger=1)
     got = {r["window_start"]: r["avg_temperature_c"] for r in read_averages(table).collect()}
     assert got == {dt.datetime(2024, 1, 1): (1 + 3 + 100) / 3, dt.datetime(2024, 1, 2): (2 + 4 + 6) / 3}
-    assert table.commits().count() == 4
 
 
 def test_restart_resumes_without_recounting(spark, tmp_path):

@@ -32,7 +32,7 @@ def _rounded(rows):
 @pytest.mark.parametrize("files", [None, 1])
 def test_averages_count_every_record_of_a_shuffled_folder(spark, sf0001, split_tables, tmp_path, files):
     path = table_path(split_tables, "weather_data")
-    table = run_averages_stream(spark, path, str(tmp_path / "t"), str(tmp_path / "c"), max_files_per_trigger=files)
+    table = run_averages_stream(spark, path, str(tmp_path / "t"), str(tmp_path / "c"), max_files_per_trigger=files, lateness="60 days")
     assert _rounded(read_averages(table)) == _rounded(jobs.weather_avg_backfill(spark, sf0001)) != []
 
 
@@ -72,24 +72,22 @@ def test_a_second_poll_is_merged_also_with_a_new_checkpoint(spark, tmp_path):
     assert spark.read.parquet(folder).select("partition", "offset").distinct().count() == 2
 
 
-def test_offsets_are_merged_once_in_any_order(spark, tmp_path):
-    from gustline.streaming.positions import merged_with, unmerged
-
-    first = topic(spark, ["a"] * 3, start_offset=32766)
-    merged = merged_with(first, None)
-    second = topic(spark, ["a"] * 10, start_offset=32760)
-    left = sorted(r["offset"] for r in unmerged(second, merged).collect())
-    assert left == [32760, 32761, 32762, 32763, 32764, 32765, 32769]
-    assert unmerged(second, merged_with(second, merged)).count() == 0
-
-
-def test_a_commit_file_left_unfinished_is_not_read(spark, tmp_path):
-    from gustline.streaming.averages import averages_table
-
-    table = averages_table(spark, str(tmp_path / "t"))
-    (tmp_path / "t" / "_unfinished").mkdir(parents=True)
-    (tmp_path / "t" / "_unfinished" / "x").write_text("")
-    assert table.last_commit() is None
-    table.commit(table.read())
-    with pytest.raises(Exception, match="exists"):
-        table._create_text(table._commit_path(0), "{}")
+def test_a_poll_reads_the_next_offsets_and_not_the_topic(spark, tmp_path):
+    folder = str(tmp_path / "topic")
+    for degrees in (1.0, 3.0):
+        write_topic_segment(_poll(spark, degrees), folder)
+    # Records that the writer never looks at: the table of next offsets decides.
+    topic(spark, ["{}"], start_offset=1 << 60).write.mode("append").parquet(folder)
+    write_topic_segment(_poll(spark, 5.0), folder)
+    sent = {json.loads(r["value"]).get("temperature_c"): r["offset"] for r in spark.read.parquet(folder).collect()}
+    assert sent[1.0] < sent[3.0] < sent[5.0] < sent[None] == 1 << 60
+
+
+def test_a_topic_written_by_others_is_continued(spark, tmp_path):
+    folder = str(tmp_path / "topic")
+    spread = topic(spark, ["{}"] * 3, start_offset=5)
+    spread.unionByName(spread.withColumn("partition", F.lit(1))).unionByName(spread.withColumn("partition", F.lit(2))).write.parquet(folder)
+    write_topic_segment(_poll(spark, 5.0), folder)
+    assert spark.read.parquet(folder).where("offset > 7").count() == 1
+    write_topic_segment(_poll(spark, 5.0).limit(0), folder)
+    assert spark.read.parquet(folder).count() == 10

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from gustline.operators.changelog import (
@@ -15,6 +16,7 @@ from gustline.operators.changelog import (
 from gustline.operators.upsert import upsert_merge
 from gustline.schemas import ALERT_STORED_COLUMNS, STORED_ALERT_SCHEMA
 from gustline.streaming.alerts import AlertsSink, alerts_table, read_alert_changes, read_alerts
+from gustline.streaming.cdc import TableChangeCapture
 
 from .records import topic
 
@@ -77,9 +79,9 @@ def test_replayed_batch_changes_nothing(spark, tmp_path):
     table = alerts_table(spark, str(tmp_path / "alerts"))
     sink = AlertsSink(table, F.lit(AS_OF).cast("timestamp"), changelog_style=SPLIT)
     sink(_record(spark, STEPS[0][0], 0), 0)
-    before = table.last_commit()
+    before = read_alerts(table).collect(), read_alert_changes(table).collect()
     sink(_record(spark, STEPS[0][0], 0), 0)
-    assert table.last_commit() == before
+    assert (read_alerts(table).collect(), read_alert_changes(table).collect()) == before
 
 
 def test_outside_delete_is_captured(spark):
@@ -137,41 +139,61 @@ def test_sequence_numbers_are_dense_over_many_rows_with_a_payload(spark):
     assert tuple(row) == (1, 3_000_000, 3_000_000)
 
 
-def test_batch_rewrites_only_the_partitions_it_touches(spark, tmp_path):
+def _files(table):
+    return set(table.spark.read.parquet(f"{table.path}/rows").inputFiles())
+
+
+def test_a_batch_rewrites_only_the_buckets_of_its_keys(spark, tmp_path):
     table = alerts_table(spark, str(tmp_path / "alerts"))
     sink = AlertsSink(table, F.lit(AS_OF).cast("timestamp"))
-    first = json.loads(_alert("x", fetched="2026-03-01T01:00:00.000001"))
-    second = dict(first, id="B", fetched_at="2026-03-05T01:00:00.000001")
-    sink(_record(spark, json.dumps(first), 0), 0)
-    before = table.last_commit()["parts"]
-    sink(_record(spark, json.dumps(second), 1), 1)
-    after = table.last_commit()["parts"]
-    assert after["2026-03-01"] == before["2026-03-01"]
-    assert set(after) == {"2026-03-01", "2026-03-05"}
-    assert sorted(r["alert_id"] for r in read_alerts(table).collect()) == ["A", "B"]
-
-
-def test_new_key_in_an_existing_partition_keeps_its_neighbours(spark, tmp_path):
+    many = [json.dumps(dict(json.loads(_alert("x")), id=f"id {i}")) for i in range(300)]
+    sink(topic(spark, many), 0)
+    before = _files(table)
+    sink(_record(spark, json.dumps(dict(json.loads(_alert("y", fetched="2026-03-05T01:00:00.000001")), id="id 7")), 500), 1)
+    assert len(before - _files(table)) == 1
+    rows = {r["alert_id"]: r["city"] for r in read_alerts(table).collect()}
+    assert len(rows) == 300 and rows["id 7"] == "y" and set(rows.values()) == {"x", "y"}
+
+
+@pytest.mark.parametrize("stage", ["rejects_written", "changes_written", "before_commit"])
+def test_a_batch_stopped_anywhere_can_be_repeated(spark, tmp_path, stage):
+    def stop(at, batch_id):
+        if (at, batch_id) == (stage, 1):
+            raise KeyboardInterrupt
+
     table = alerts_table(spark, str(tmp_path / "alerts"))
-    sink = AlertsSink(table, F.lit(AS_OF).cast("timestamp"))
-    first = json.loads(_alert("x", fetched="2026-03-01T01:00:00.000001"))
-    late = dict(first, id="C", fetched_at="2026-03-01T02:00:00.000001")
-    sink(_record(spark, json.dumps(first), 0), 0)
-    sink(_record(spark, json.dumps(late), 1), 1)
-    assert sorted(r["alert_id"] for r in read_alerts(table).collect()) == ["A", "C"]
-
-
-def test_latest_commit_is_found_without_listing(spark, tmp_path):
-    from gustline.sources.keyed_table import KeyedTable
-
-    schema = "k string"
-    from pyspark.sql import types as T
-
-    table = KeyedTable(spark, str(tmp_path / "t"), T.StructType([T.StructField("k", T.StringType())]))
-    assert table.last_commit() is None
-    for i in range(13):
-        table.commit(spark.createDataFrame([(f"v{i}",)], schema), batch_id=i)
-    fresh = KeyedTable(spark, str(tmp_path / "t"), T.StructType([T.StructField("k", T.StringType())]))
-    assert fresh.last_commit()["version"] == 12
-    assert fresh.commits().count() == 13
-    assert [r["k"] for r in fresh.read().collect()] == ["v12"]
+    sinks = [AlertsSink(table, F.lit(AS_OF).cast("timestamp"), changelog_style=SPLIT, interrupt=hook) for hook in (stop, None)]
+    sinks[0](_record(spark, STEPS[0][0], 0), 0)
+    with pytest.raises(KeyboardInterrupt):
+        sinks[0](_record(spark, STEPS[2][0], 2), 1)
+    sinks[1](_record(spark, STEPS[2][0], 2), 1)
+    assert [r["city"] for r in read_alerts(table).collect()] == ["y"]
+    assert [r["op"] for r in read_alert_changes(table).orderBy("batch_id", "pos").collect()] == ["c", "d", "c"]
+
+
+def _state(spark, rows):
+    return spark.createDataFrame([(i, text) for i, text in rows], "alert_id string, event string").select(
+        *[F.col(f.name) if f.name in ("alert_id", "event") else F.lit(None).cast(f.dataType).alias(f.name) for f in STORED_ALERT_SCHEMA]
+    )
+
+
+def test_capture_copies_only_changed_buckets_and_finishes_a_stopped_one(spark, tmp_path, monkeypatch):
+    first = [(f"id {i}", "Storm") for i in range(300)]
+    later = [("id 3", "Flood"), *first[5:], ("new", None)]
+    capture = TableChangeCapture(spark, str(tmp_path / "capture"))
+    assert capture.capture(_state(spark, first)) == 1
+    before = _files(capture.position)
+    monkeypatch.setattr(capture.position, "apply", lambda: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        capture.capture(_state(spark, later))
+    restarted = TableChangeCapture(spark, str(tmp_path / "capture"))
+    assert restarted.capture(_state(spark, later)) == 3
+    assert 0 < len(before - _files(restarted.position)) <= 6
+    assert restarted.capture(_state(spark, [])) == 4
+    assert restarted.capture(_state(spark, [])) == 5
+    rows = restarted.changelog().collect()
+    assert sorted(r["seq"] for r in rows) == list(range(1, len(rows) + 1))
+    found = sorted((r["phase"], r["op"], r["alert_id"]) for r in rows if r["phase"] > 1)
+    gone = [(2, "d", f"id {i}") for i in range(5)]
+    assert found == sorted([*gone, (2, "c", "id 3"), (2, "c", "new"), *[(4, "d", i) for i, _ in later]])
+    assert sum(r["phase"] == 1 for r in rows) == 300
