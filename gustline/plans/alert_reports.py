@@ -12,8 +12,7 @@ from ..operators.alerts import latest_per_key, write_order
 from ..operators.graph import connected_components
 from ..operators.sequence import with_previous
 from ..schemas import ALERT_PROPERTY_FIELDS
-from .common import accepted_writes, alerts, enriched_alerts, observations
-
+from .common import accepted_writes, alerts, enriched_alerts, no_clock, observations
 
 
 def _hour():
@@ -61,13 +60,13 @@ def approx_distinct_alerts_per_city_day(spark: SparkSession, tables_dir: str, rs
     )
 
 
-def multi_city_alerts(spark: SparkSession, tables_dir: str, as_of=None, offset_mode: str = "instant") -> DataFrame:
+def multi_city_alerts(spark: SparkSession, tables_dir: str, offset_mode: str = "instant") -> DataFrame:
     """Alerts sent for several cities, and the one city the keyed table keeps for each."""
     rows = alerts(spark, tables_dir, ["id", "city"]).where(F.col("id").isNotNull() & F.col("city").isNotNull())
     pairs = rows.select("id", "city").distinct()
     multi = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("cities"), F.sort_array(F.collect_list("city")).alias("city_list"))
     multi = multi.where(F.col("cities") >= 2)
-    stored = latest_per_key(accepted_writes(spark, tables_dir, as_of, offset_mode), ["alert_id"]).select(
+    stored = latest_per_key(accepted_writes(spark, tables_dir, no_clock(), offset_mode), ["alert_id"]).select(
         F.col("alert_id").alias("id"), F.col("city").alias("stored_city")
     )
     return multi.join(stored, "id", "left").select(F.col("id").alias("alert_id"), "cities", "city_list", "stored_city")
@@ -125,29 +124,22 @@ def alert_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alert_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of consecutive hourly polls in which an alert was listed for a city.
 
-    Rows are reduced to distinct (city, alert, hour) first; a run starts at an hour
-    whose previous hour is absent, and the k-th start of a pair pairs with its k-th end.
+    Rows are reduced to distinct (city, alert, hour) first. Within a run, the hour moves on with its number in the
+    order of hours, so the difference of the two stays the same and tells runs apart.
     """
     rows = _timed_alerts(spark, tables_dir, ["id", "city"]).where(
         F.col("id").isNotNull() & F.col("city").isNotNull() & F.col("event_time").isNotNull()
     )
-    hours = rows.select("city", "id", bucket_start(F.col("event_time"), MICROS_PER_HOUR).alias("hour")).distinct()
-    w = Window.partitionBy("city", "id").orderBy("hour")
-    marked = hours.withColumn("_prev", F.lag("hour").over(w)).withColumn("_next", F.lead("hour").over(w))
-    starts = marked.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("hour") - _hour())).select("city", "id", F.col("hour").alias("episode_start"))
-    ends = marked.where(F.col("_next").isNull() | (F.col("_next") != F.col("hour") + _hour())).select("city", "id", F.col("hour").alias("episode_end"))
-    ws = Window.partitionBy("city", "id").orderBy("episode_start")
-    we = Window.partitionBy("city", "id").orderBy("episode_end")
-    starts = starts.withColumn("_k", F.row_number().over(ws))
-    ends = ends.withColumn("_k", F.row_number().over(we))
-    runs = starts.join(ends, ["city", "id", "_k"])
-    polls = ((F.unix_micros("episode_end") - F.unix_micros("episode_start")) / F.lit(MICROS_PER_HOUR) + F.lit(1)).cast("long")
-    return runs.select("city", F.col("id").alias("alert_id"), "episode_start", "episode_end", polls.alias("polls"))
-
-
-def active_alerts_by_city_hour(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    hours = rows.select("city", "id", F.floor(F.unix_micros("event_time") / F.lit(MICROS_PER_HOUR)).alias("hour")).distinct()
+    run = F.col("hour") - F.row_number().over(Window.partitionBy("city", "id").orderBy("hour"))
+    found = hours.withColumn("_run", run).groupBy("city", "id", "_run").agg(F.min("hour").alias("a"), F.max("hour").alias("b"), F.count("*").alias("polls"))
+    time = lambda hour: F.timestamp_micros(F.col(hour) * F.lit(MICROS_PER_HOUR))
+    return found.select("city", F.col("id").alias("alert_id"), time("a").alias("episode_start"), time("b").alias("episode_end"), "polls")
+
+
+def active_alerts_by_city_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Moderate-or-worse alerts in force per city and UTC hour (effective <= hour start < expires)."""
-    enriched = enriched_alerts(spark, tables_dir, as_of, "instant").where(F.col("alert_id").isNotNull())
+    enriched = enriched_alerts(spark, tables_dir, no_clock()).where(F.col("alert_id").isNotNull())
     o = write_order()
     last = enriched.groupBy("city", "alert_id").agg(F.max_by(F.struct("effective", "expires", "severity_level"), o).alias("r"))
     spans = last.select("city", "alert_id", "r.*").where(F.col("effective").isNotNull() & F.col("expires").isNotNull())
@@ -191,13 +183,13 @@ def early_ended_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("city", "alert_id", "last_seen", "expires", "next_seen")
 
 
-def alerts_with_weather(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def alerts_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored alert with its city's average weather on the UTC day it takes effect.
 
     Alerts name cities by slug and observations by display name; the slug is
     turned into its display name for the match.
     """
-    stored = latest_per_key(accepted_writes(spark, tables_dir, as_of, "instant"), ["alert_id"]).where(F.col("effective").isNotNull())
+    stored = latest_per_key(accepted_writes(spark, tables_dir, no_clock()), ["alert_id"]).where(F.col("effective").isNotNull())
     left = stored.select(
         "alert_id",
         "city",

@@ -50,6 +50,11 @@ def feed_clock(spark: SparkSession, tables_dir: str) -> Column:
     return F.lit(latest).cast("timestamp") if latest is not None else F.current_timestamp()
 
 
+def no_clock() -> Column:
+    """``as_of`` for reports that show no activity flag, and so need no pass over the feed to find its end."""
+    return F.lit(None).cast("timestamp")
+
+
 def as_clock(value) -> Column:
     """A clock parameter (Column, datetime or timestamp text) as a timestamp Column."""
     if isinstance(value, Column):

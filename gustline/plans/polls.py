@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timefmt import parse_utc_text
 from ..functions.names import active_alerts_url, latest_observation_url, point_url
 from ..operators.ingest import (
     POINT_SCHEMA,
@@ -27,7 +28,8 @@ from ..operators.ingest import (
 from ..session import new_run_folder, pin_utc
 from ..sources.sinks import as_topic_records, write_topic_segment
 from ..sources.tables import read_table
-from .ingest import NoStationResolved, alert_message_json
+from ..streaming.averages import read_averages, run_averages_stream
+from .ingest import NoStationResolved, alert_message_json, station_resolution
 
 Fetch = Callable[[DataFrame], DataFrame]
 
@@ -91,3 +93,25 @@ def live_observation_poll(spark: SparkSession, tables_dir: str, fetch: dict[str,
     records = as_topic_records(messages, F.col("key"), observation_message_json(messages))
     write_topic_segment(records, topic_folder or new_run_folder(spark, "observation-topic"))
     return messages
+
+
+def observation_polls_to_averages(spark: SparkSession, tables_dir: str, polls: int = 3, run_folder: str | None = None) -> DataFrame:
+    """Publish poll after poll of stored observation answers to one topic, and keep the daily averages table up to date.
+
+    The time that the answers span is cut into ``polls`` equal parts. After each part has been published, the averages
+    stream resumes from its checkpoint. Returns the averages table after the last one.
+    """
+    pin_utc(spark)
+    run = run_folder or new_run_folder(spark, "polls-to-averages")
+    stations = station_resolution(spark, tables_dir, f"{run}/stations")
+    answers = read_table(spark, tables_dir, "observation_responses")
+    first, last = answers.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    step = (last - first) / polls if first else None
+    for number in range(polls):
+        since = F.lit(True) if number == 0 else F.col("fetched_at") >= first + number * step
+        until = F.lit(True) if number == polls - 1 or not first else F.col("fetched_at") < first + (number + 1) * step
+        messages = observation_messages(flatten_observations(answers.where(since & until)), stations)
+        records = as_topic_records(messages, F.col("key"), observation_message_json(messages), parse_utc_text(F.col("fetched_at")))
+        write_topic_segment(records, f"{run}/topic")
+        table = run_averages_stream(spark, f"{run}/topic", f"{run}/table", f"{run}/checkpoint")
+    return read_averages(table)

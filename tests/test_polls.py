@@ -1,8 +1,12 @@
 """Whole polls against recorded answers, and the averages topic replayed in parts."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from gustline.functions.timefmt import parse_utc_text
+from gustline.operators.aggregate import tumble_averages
 from gustline.plans import ingest, jobs, polls
 from gustline.sources.tables import read_table
 
@@ -39,3 +43,15 @@ def test_replay_ends_at_the_whole_topics_averages(spark, sf0001):
     want = jobs.weather_avg_backfill(spark, sf0001)
     same = last.join(want, ["window_start", "city"]).where("t <=> avg_temperature_c or abs(t - avg_temperature_c) < 1e-9")
     assert same.count() == want.count() == last.count()
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_averages_do_not_depend_on_where_polls_are_split(spark, data_root, tables):
+    folder = os.path.join(data_root, tables)
+    rows = ingest.observation_message_rows(spark, folder).withColumn("timestamp", parse_utc_text(F.col("fetched_at")))
+    want = {(r["window_start"], r["city"]): r for r in tumble_averages(rows.where("char_length(city) <= 100")).collect()}
+    for count in (2, 5):
+        got = polls.observation_polls_to_averages(spark, folder, polls=count).collect()
+        assert {(r["window_start"], r["city"]) for r in got} == set(want) and len(got) == len(want) > 0
+        for r in got:
+            assert tuple(r)[3:] == pytest.approx(tuple(want[r["window_start"], r["city"]])[3:], nan_ok=True)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from gustline.plans import alert_reports, alerts, ingest, jobs, observation_reports, observations
+from gustline.plans import alert_reports, alerts, archive, city_reports, ingest, jobs, observation_reports, observations
 from gustline.plans.sql import reference_sql
 
 from .frames import assert_same_rows, run_duckdb
@@ -53,6 +53,9 @@ CASES = [
     (ingest.request_urls, "location_request_urls"),
     (observation_reports.station_mismatches, "station_mismatch_records"),
     (observation_reports.rolling_week_city_averages, "rolling_week_means"),
+    (city_reports.weather_during_alerts, "weather_extremes_during_alerts"),
+    (city_reports.city_status, "city_conditions"),
+    (archive.topic_archive, "archived_days"),
 ]
 
 
