@@ -245,6 +245,9 @@ def _rank() -> Column:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of ``docs`` for each component of ``near_duplicates``, with all its columns."""
+    """One row of ``docs`` for each component of ``near_duplicates``, with all its columns.
+
+    Rows that agree in id and text count as one, also those without words.
+    """
     kept = near_duplicates(docs, shingle, percent, id_col, text_col).where("kept")
-    return matching_rows(docs, kept.select(F.col(id_col).alias("id"), F.col("text_hash").alias("key")), id_col, F.xxhash64(text_col))
+    return matching_rows(docs, kept.select(F.col(id_col).alias("id"), "text_hash"), id_col, text_col)

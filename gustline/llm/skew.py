@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_run_folder
@@ -26,17 +26,26 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return spread.unionByName(rest)
 
 
-def matching_rows(docs: DataFrame, chosen: DataFrame, id_col: str, key: Column) -> DataFrame:
-    """The rows of ``docs`` that are ``chosen``, by id and by a ``key`` made from their text.
+def free_name(columns: list[str], wish: str) -> str:
+    """``wish``, with underscores before it until no column is called so."""
+    taken = {c.lower() for c in columns}
+    while wish.lower() in taken:
+        wish = f"_{wish}"
+    return wish
 
-    ``chosen`` has the columns id and key. Of rows that agree in both, one is returned.
+
+def matching_rows(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` that are ``chosen``, by id and by a hash of their text.
+
+    ``chosen`` has the columns id and text_hash (xxhash64). Of rows that agree in both, one is returned.
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "chosen")
-    chosen.select(F.col("id").alias("_id"), F.col("key").alias("_key")).distinct().write.parquet(folder)
+    own_id, own_hash, other_id, other_hash = (free_name(docs.columns, name) for name in ("own_id", "own_hash", "chosen_id", "chosen_hash"))
+    chosen.select(F.col("id").alias(other_id), F.col("text_hash").alias(other_hash)).distinct().write.parquet(folder)
     chosen = spark.read.parquet(folder)
-    keyed = docs.withColumns({"_own_key": key, "_own_id": F.col(id_col)})
-    found = keyed.join(chosen, F.col("_own_id").eqNullSafe(F.col("_id")) & (F.col("_own_key") == F.col("_key")), "left_semi")
+    keyed = docs.withColumns({own_hash: F.xxhash64(text_col), own_id: F.col(id_col)})
+    found = keyed.join(chosen, F.col(own_id).eqNullSafe(F.col(other_id)) & (F.col(own_hash) == F.col(other_hash)), "left_semi")
     ids = docs.groupBy(id_col).count().where("count > 1").limit(1)
     if not ids.isEmpty():  # ids repeat, so rows may too
-        found = found.dropDuplicates(["_own_id", "_own_key"])
+        found = found.dropDuplicates([own_id, own_hash])
     return found.select(*docs.columns)

@@ -23,7 +23,7 @@ def expected(rows):
 def test_matches_brute_force(spark, tmp_path):
     docs = spark.createDataFrame(ROWS, SCHEMA)
     got = deduplicate(docs, DigestIndex(spark, str(tmp_path / "index"))).collect()
-    assert sorted(((r[0], bytes(r[1]), *r[2:]) for r in got), key=str) == expected(ROWS)
+    assert sorted(((r[0], bytes(r[1]), *r[3:]) for r in got), key=str) == expected(ROWS)
 
 
 def test_later_batches_meet_the_index(spark, tmp_path):
@@ -38,3 +38,26 @@ def test_later_batches_meet_the_index(spark, tmp_path):
 
 def test_empty_batch(spark, tmp_path):
     assert deduplicate(spark.createDataFrame([], SCHEMA), DigestIndex(spark, str(tmp_path / "index"))).count() == 0
+
+
+def test_the_index_keeps_its_buckets_in_later_sessions(spark, tmp_path):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(500)], "doc_id long, text string")
+    assert deduplicate(docs, DigestIndex(spark, str(tmp_path / "index"), buckets=4)).where("kept").count() == 500
+    # A later session knows no tables, and may have other settings.
+    spark.sql(f"DROP TABLE {DigestIndex(spark, str(tmp_path / 'index')).name}")
+    later = DigestIndex(spark, str(tmp_path / "index"), buckets=8)
+    assert later.buckets == 4 and deduplicate(docs, later).where("kept").count() == 0
+
+
+def test_a_batch_run_again_gets_the_same_answer(spark, tmp_path):
+    index = DigestIndex(spark, str(tmp_path / "index"))
+    docs = spark.createDataFrame(ROWS, SCHEMA)
+    first = sorted(map(str, drop_copies(docs, index, "monday").collect()))
+    assert sorted(map(str, drop_copies(docs.repartition(5), index, "monday").collect())) == first != []
+    assert drop_copies(docs, index, "tuesday").count() == 0
+
+
+def test_clashing_names_and_repeated_ids(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "a b c", 5, "k", "o"), (1, "abc", 6, "l", "p"), (2, "z", 7, "m", "q")], "doc_id long, text string, _id int, _key string, own_id string")
+    kept = drop_copies(docs, DigestIndex(spark, str(tmp_path / "index"))).orderBy("doc_id").collect()
+    assert [tuple(r) for r in kept] == [(1, "a b c", 5, "k", "o"), (2, "z", 7, "m", "q")]
