@@ -2,8 +2,9 @@
 
 Every round points each node at the smallest node it knows: first the larger neighbours of a node, then
 the smaller ones. Paths shorten to stars, so the number of rounds grows with the logarithm of the longest
-path, and an edge list is all that is ever held. Each round's edges are written to the shared folder, so a
-lost executor costs no more than one round.
+path, and an edge list is all that is ever held. The centre of a large star is met by broadcast, so its edges
+stay spread over all tasks. Each round's edges are written to the shared folder, so a lost executor costs no
+more than one round.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_run_folder
+from .skew import join_groups
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -20,9 +22,17 @@ def component_roots(edges: DataFrame) -> DataFrame:
     linked = edges.where("a IS NOT NULL AND b IS NOT NULL")
     nodes = linked.select(F.col("a").alias("node")).union(linked.select("b")).distinct()
     current, turn, before = linked.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")), 0, None
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def least(rows: DataFrame, name: str) -> DataFrame:
+        """The smallest neighbour of each node, and how many it has."""
+        return stored(rows.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")), name)
+
     while True:
-        current.distinct().write.parquet(f"{folder}/{turn}")
-        current = spark.read.parquet(f"{folder}/{turn}")
+        current = stored(current.distinct(), str(turn))
         state = current.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             return nodes.join(current.select(F.col("u").alias("node"), F.col("v").alias("root")), "node", "left").select(
@@ -30,12 +40,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
             )
         turn, before = turn + 1, state
         both = current.union(current.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        larger = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        larger.distinct().write.parquet(f"{folder}/{turn}-larger")
-        larger = spark.read.parquet(f"{folder}/{turn}-larger")
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        current = larger.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least)
+        near = least(both, f"{turn}-near").select("u", F.least("u", "m").alias("m"), "n")
+        larger = join_groups(both, near, "u", "n").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = stored(larger.distinct(), f"{turn}-larger")
+        near = least(larger, f"{turn}-nearer")
+        current = join_groups(larger, near, "u", "n").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(near.select("u", "m"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
