@@ -13,9 +13,10 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.skew import join_groups
 from ..session import new_run_folder
 from ..sources.tables import path_exists
-from .skew import join_groups, matching_rows
+from .skew import matching_rows
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -26,20 +27,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.graph import component_roots
+from ..operators.skew import join_groups
 from ..session import new_run_folder
 from .bpe import chunks
-from .skew import join_groups, matching_rows
+from .skew import matching_rows
 from .words import mix, runs, word_hashes
 
-#: Coordinates in a band and number of bands, of the first sketch and of those for crowded buckets. In the first, sets
-#: of similarity 0.85 share no band once in fifty million cases, those of similarity 0.8 once in 300,000.
-SKETCHES = [(4, 24), (8, 64), (16, 256)]
+#: How often a pair at the limit of similarity may share no band, and so go unseen. More similar pairs do so far more rarely.
+UNSEEN = 3e-6
+#: Longer sketches than this cost more than comparing what they would part.
+MOST_BANDS = 512
 #: Buckets with up to so many classes compare their members directly.
 SMALL_BUCKET = 16
 #: Shingles in each of the two blocks that a task compares; it takes some 100 bytes for each.
 BLOCK_SHINGLES = 1 << 20
 
 
+def sketches(percent: int) -> list[tuple[int, int]]:
+    """Coordinates in a band and number of bands, of the first sketch and of the longer ones for crowded buckets."""
+    similarity = percent / 100
+    rows = next(rows for rows in (4, 3, 2, 1) if similarity**rows >= 0.25 or rows == 1)
+    found = [(r, ceil(log(UNSEEN) / log1p(-min(similarity**r, 0.999)))) for r in (rows, 2 * rows, 4 * rows)]
+    return [(r, count) for r, count in found if count <= MOST_BANDS]
+
+
 def shingle_set(words: np.ndarray, size: int) -> np.ndarray:
     """Distinct shingles of a text; one with fewer words than a shingle is a single shingle itself."""
     return np.unique(runs(words, min(size, len(words)))) if len(words) else np.empty(0, np.uint64)
@@ -74,7 +85,7 @@ def _digest(shingles: bytes) -> bytes:
     return hashlib.blake2b(shingles, digest_size=16).digest()
 
 
-def _documents(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
+def _documents(docs: DataFrame, size: int, first: tuple[int, int], id_col: str, text_col: str) -> DataFrame:
     """Each row's class (a digest of its shingle set), set size and bands, and a hash of its text."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +93,7 @@ def _documents(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFr
             hashes, counts = word_hashes(texts)
             sets = [shingle_set(w, size) for w in np.split(hashes, np.cumsum(counts)[:-1])]
             digests = [_digest(s.tobytes()) if len(s) else None for s in sets]
-            found = [bands(s, *SKETCHES[0]).view(np.int64) if len(s) else None for s in sets]
+            found = [bands(s, *first).view(np.int64) if len(s) else None for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), rows.column(2), pa.array(digests, pa.binary()), pa.array([len(s) for s in sets], pa.int64()), pa.array(found, pa.list_(pa.int64()))],
                 ["id", "text_hash", "class", "n", "bands"],
@@ -189,23 +200,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    rows = stored(_documents(docs, shingle, id_col, text_col), "rows")
+    steps = sketches(percent)
+    rows = stored(_documents(docs, shingle, steps[0], id_col, text_col), "rows")
     classes = stored(
         rows.where("class IS NOT NULL").groupBy("class").agg(F.min("id").alias("id"), F.min(_rank()).alias("best"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("n").alias("n")),
         "classes",
     )
     close = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")  # sets of other sizes cannot be similar
     buckets, sets = _buckets(classes), None
-    for turn in range(len(SKETCHES)):
+    for turn in range(len(steps)):
         # Of each bucket, the member that comes first in one order of all classes is compared with the others.
         first = F.min(F.struct(F.xxhash64(F.lit(turn), "class").alias("h"), "class", "n")).alias("first")
-        volume = [F.sum("n").alias("volume")] if turn + 1 == len(SKETCHES) else []
+        volume = [F.sum("n").alias("volume")] if turn + 1 == len(steps) else []
         groups = stored(buckets.groupBy("bucket").agg(first, F.count("*").alias("size"), *volume).where("size > 1"), f"groups-{turn}")
         buckets = stored(buckets.join(groups, "bucket"), f"buckets-{turn}")
         if sets is None:
-            members = buckets.select("class").distinct().join(classes.select("class", "id"), "class")
-            texts = docs.select(F.col(id_col).alias("own"), F.col(text_col).alias("text"))
-            sets = stored(_sets(members.join(texts, F.col("id").eqNullSafe(F.col("own"))), shingle), "sets")
+            # Stored, so that Spark knows its size and sends few members to the texts instead of all texts to them.
+            members = stored(buckets.select("class").distinct().join(classes.select("class", "best.*"), "class"), "members")
+            texts = docs.select(F.col(id_col).alias("own"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("own_hash"))
+            same = F.col("id").eqNullSafe(F.col("own")) & (F.col("text_hash") == F.col("own_hash"))
+            sets = stored(_sets(members.join(texts, same), shingle), "sets")
             edges = sets.select(F.col("class").alias("a"), F.col("class").alias("b")).limit(0)
         stars = buckets.select(F.col("first.class").alias("a"), F.col("first.n").alias("n"), F.col("class").alias("b"), F.col("n").alias("m"))
         links = stored(_similar(stars.where("a != b").where(close).select("a", "b").distinct(), sets, percent), f"stars-{turn}")
@@ -224,8 +238,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         large = labelled.where(~small).select("class", "n").distinct()
         if large.isEmpty():
             break
-        if turn + 1 < len(SKETCHES):
-            buckets = _further_bands(large, sets, *SKETCHES[turn + 1])
+        if turn + 1 < len(steps):
+            buckets = _further_bands(large, sets, *steps[turn + 1])
         else:
             crowded = labelled.where(~small).select("bucket", "volume", "class", "root").join(sets, "class")
             edges = edges.union(stored(_linked_within(crowded, percent), "crowded"))

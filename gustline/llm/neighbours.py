@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.skew import join_groups
 from ..session import new_run_folder
-from .skew import join_groups
 
 #: Points in a shard, on average. Places in a shard are 16-bit numbers.
 SHARD = 8192

@@ -50,7 +50,7 @@ def made_up_rows():
     return [(i * 7 % 1009, t) for i, t in enumerate(rows)]
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
+@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80), (2, 50)])
 def test_components_match_brute_force(spark, size, percent):
     rows = made_up_rows()
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, class string").repartition(4)
