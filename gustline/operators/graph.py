@@ -2,9 +2,9 @@
 
 Every round points each node at the smallest node it knows: first the larger neighbours of a node, then
 the smaller ones. Paths shorten to stars, so the number of rounds grows with the logarithm of the longest
-path, and an edge list is all that is ever held. The centre of a large star is met by broadcast, so its edges
-stay spread over all tasks. Each round's edges are written to the shared folder, so a lost executor costs no
-more than one round.
+path, and an edge list is all that is ever held. Each round's edges are written to the shared folder, so a
+lost executor costs no more than one round. So are the smallest neighbours: a join of two stored tables is one
+that Spark can split when the centre of a large star has many edges.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_run_folder
-from .skew import join_groups
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -28,8 +27,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     def least(rows: DataFrame, name: str) -> DataFrame:
-        """The smallest neighbour of each node, and how many it has."""
-        return stored(rows.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")), name)
+        """The smallest neighbour of each node."""
+        return stored(rows.groupBy("u").agg(F.min("v").alias("m")), name)
 
     while True:
         current = stored(current.distinct(), str(turn))
@@ -40,11 +39,11 @@ def component_roots(edges: DataFrame) -> DataFrame:
             )
         turn, before = turn + 1, state
         both = current.union(current.select("v", "u"))
-        near = least(both, f"{turn}-near").select("u", F.least("u", "m").alias("m"), "n")
-        larger = join_groups(both, near, "u", "n").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        near = least(both, f"{turn}-near").select("u", F.least("u", "m").alias("m"))
+        larger = both.join(near, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         larger = stored(larger.distinct(), f"{turn}-larger")
         near = least(larger, f"{turn}-nearer")
-        current = join_groups(larger, near, "u", "n").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(near.select("u", "m"))
+        current = larger.join(near, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(near)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
