@@ -117,7 +117,7 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
     return texts.select("class", "text").mapInArrow(collect, "class binary, shingles binary").groupBy("class").agg(F.first("shingles").alias("shingles"))
 
 
-def _further_bands(open_classes: DataFrame, sets: DataFrame, rows: int, count: int) -> DataFrame:
+def _further_bands(sets: DataFrame, rows: int, count: int) -> DataFrame:
     """Buckets of a longer sketch."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,8 +125,7 @@ def _further_bands(open_classes: DataFrame, sets: DataFrame, rows: int, count: i
             found = [bands(np.frombuffer(x.as_buffer(), np.uint64), rows, count).view(np.int64) for x in batch.column(2)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], ["class", "n", "bands"])
 
-    found = open_classes.join(sets, "class").select("class", "n", "shingles").mapInArrow(describe, "class binary, n long, bands array<long>")
-    return _buckets(found)
+    return _buckets(sets.select("class", "n", "shingles").mapInArrow(describe, "class binary, n long, bands array<long>"))
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
@@ -239,9 +238,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         if large.isEmpty():
             break
         if turn + 1 < len(steps):
-            buckets = _further_bands(large, sets, *steps[turn + 1])
+            # From here on only these classes matter, so the other sets need not move again.
+            sets = stored(large.join(sets.select("class", "shingles"), "class"), f"sets-{turn + 1}")
+            buckets = _further_bands(sets, *steps[turn + 1])
         else:
-            crowded = labelled.where(~small).select("bucket", "volume", "class", "root").join(sets, "class")
+            crowded = labelled.where(~small).select("bucket", "volume", "class", "root").join(sets.select("class", "shingles"), "class")
             edges = edges.union(stored(_linked_within(crowded, percent), "crowded"))
     roots = component_roots(edges)
     grouped = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
