@@ -27,9 +27,11 @@ BUCKET_TEXT = 1 << 25
 #: Text that a task counts before it passes its sums on.
 COUNTED_TEXT = 16 << 20
 
+#: What one task counts fits into 32 bits; sums over tasks have 64.
 PAIR = np.dtype([("before", "<u8"), ("word", "<u8"), ("n", "<i4")])
 #: Of a word: how often it occurs and stands before another; its followers seen once, twice and more often; the different words before it.
-WORD = np.dtype([("word", "<u8"), ("n", "<i8"), ("total", "<i8"), ("one", "<i4"), ("two", "<i4"), ("more", "<i4"), ("preceding", "<i4")])
+WORD_PART = np.dtype([("word", "<u8"), ("n", "<i8"), ("total", "<i8"), ("one", "<i4"), ("two", "<i4"), ("more", "<i4"), ("preceding", "<i4")])
+WORD = np.dtype([(name, "<u8" if name == "word" else "<i8") for name in WORD_PART.names])
 
 
 def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,15 +47,20 @@ def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
-def _summed(rows: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row for each key in order, with its numbers added up; and the sorted keys."""
+def _wide(kind: np.dtype) -> np.dtype:
+    """The same fields with 64 bits for each."""
+    return np.dtype([(name, kind[name].str[:-1] + "8") for name in kind.names])
+
+
+def _summed(rows: np.ndarray, key: np.ndarray, wide: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """One row for each key in order, with its numbers added up, if ``wide`` in 64 bits; and the sorted keys."""
     order = np.argsort(key)
     key, rows = key[order], rows[order]
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.empty(0, np.int64)
-    out = rows[first]
+    out = rows[first].astype(_wide(rows.dtype)) if wide else rows[first]
     for name in rows.dtype.names:
         if name not in ("before", "word") and len(first):
-            out[name] = np.add.reduceat(rows[name], first)
+            out[name] = np.add.reduceat(rows[name], first, dtype=out.dtype[name])
     return out, key[first]
 
 
@@ -80,36 +87,48 @@ def save(folder: str, name: str, *arrays: np.ndarray) -> None:
         store.move(draft, f"{path}/{name}-{part}")
 
 
-_mapped: dict[tuple[str, str], np.ndarray] = {}
+_copies: dict[str, tempfile.TemporaryDirectory] = {}
 
 
-def _load(folder: str, name: str, kind: np.dtype) -> np.ndarray:
-    """A file of the shared folder mapped into memory; from a remote store, a worker first fetches a copy."""
-    if (folder, name) not in _mapped:
-        store, path = pa.fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
-        path = f"{path}/{name}"
-        found = store.get_file_info(path)
-        if found.type == pa.fs.FileType.NotFound or not found.size:
-            _mapped[folder, name] = np.empty(0, kind)
-        else:
-            if not isinstance(store, pa.fs.LocalFileSystem):
-                local = os.path.join(tempfile.mkdtemp(prefix="model-"), name)
-                pa.fs.copy_files(path, local, source_filesystem=store, destination_filesystem=pa.fs.LocalFileSystem())
-                path = local
-            _mapped[folder, name] = np.memmap(path, kind, "r")
-    return _mapped[folder, name]
+def _load(folder: str, name: str, kind: np.dtype | None, length: int = 0) -> np.ndarray:
+    """A file of the shared folder mapped into memory, for as long as the array is used.
+
+    Without ``kind`` it holds ``length`` whole numbers, as wide as the file's size says. From a remote store, a worker
+    first fetches a copy, which it keeps until it meets another model or ends.
+    """
+    store, path = pa.fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
+    path = f"{path}/{name}"
+    if not isinstance(store, pa.fs.LocalFileSystem):
+        for other in set(_copies) - {folder}:
+            _copies.pop(other).cleanup()
+        local = os.path.join(_copies.setdefault(folder, tempfile.TemporaryDirectory(prefix="model-")).name, name)
+        if not os.path.exists(local) and store.get_file_info(path).type != pa.fs.FileType.NotFound:
+            pa.fs.copy_files(path, f"{local}.part", source_filesystem=store, destination_filesystem=pa.fs.LocalFileSystem())
+            os.replace(f"{local}.part", local)
+        path = local
+    size = os.path.getsize(path) if os.path.exists(path) else 0
+    kind = kind or np.dtype(f"<u{size // length or 1}")
+    return np.memmap(path, kind, "r") if size else np.empty(0, kind)
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    """Counts in as few bytes as the greatest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))).newbyteorder("<"))
 
 
 class SortedTable:
-    """Rows looked up by hash in files that each hold a range of hashes."""
+    """Rows looked up by hash in files that each hold a range of hashes. Without a ``kind``, rows are plain counts.
+
+    One file at a time is mapped, so a worker never holds more of the model than that.
+    """
 
-    def __init__(self, folder: str, name: str, bits: int, kind: np.dtype):
+    def __init__(self, folder: str, name: str, bits: int, kind: np.dtype | None = None):
         self.folder, self.name, self.bits, self.kind = folder, name, bits, kind
 
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The row of each key; zeros where there is none."""
         distinct, index = np.unique(keys, return_inverse=True)
-        out = np.zeros(len(distinct), self.kind)
+        out = np.zeros(len(distinct), self.kind or np.int64)
         edges = np.searchsorted(distinct >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1)) if self.bits else [0, len(distinct)]
         for bucket in np.flatnonzero(np.diff(edges)).tolist():
             some = slice(edges[bucket], edges[bucket + 1])
@@ -117,7 +136,7 @@ class SortedTable:
             if len(known):
                 at = np.minimum(np.searchsorted(known, distinct[some]), len(known) - 1)
                 hit = known[at] == distinct[some]
-                out[some][hit] = _load(self.folder, f"{self.name}-{bucket}-1", self.kind)[at[hit]]
+                out[some][hit] = _load(self.folder, f"{self.name}-{bucket}-1", self.kind, len(known))[at[hit]]
         return out[index]
 
 
@@ -134,7 +153,7 @@ class BigramModel:
     """Where the counts are, and the few numbers that hold for all of them."""
 
     def __init__(self, folder: str, bits: int, pair_counts: np.ndarray, word_counts: np.ndarray, sums: np.ndarray):
-        self.pairs, self.words = SortedTable(folder, "pairs", bits, np.dtype("<i4")), SortedTable(folder, "words", bits, WORD)
+        self.pairs, self.words = SortedTable(folder, "pairs", bits), SortedTable(folder, "words", bits, WORD)
         self.pair_discounts, self.word_discounts = _discounts(pair_counts), _discounts(word_counts)
         self.total, self.vocabulary, self.distinct_pairs = (int(x) for x in sums)
         more = sums[1] - word_counts[0] - word_counts[1]
@@ -185,9 +204,9 @@ def train(texts: DataFrame, text_col: str = "text") -> BigramModel:
 
     def add_pairs(table: pa.Table) -> pa.Table:
         bucket, rows = table.column("bucket")[0].as_py(), _gathered(table, PAIR)
-        rows, keys = _summed(rows, _pair_key(rows["before"], rows["word"]))
-        save(folder, f"pairs-{bucket}", keys, rows["n"])
-        known = np.zeros(2 * len(rows), WORD)
+        rows, keys = _summed(rows, _pair_key(rows["before"], rows["word"]), wide=True)
+        save(folder, f"pairs-{bucket}", keys, _narrow(rows["n"]))
+        known = np.zeros(2 * len(rows), WORD_PART)
         left, right = known[: len(rows)], known[len(rows) :]
         left["word"], left["total"] = rows["before"], rows["n"]
         left["one"], left["two"], left["more"] = rows["n"] == 1, rows["n"] == 2, rows["n"] > 2
@@ -199,8 +218,8 @@ def train(texts: DataFrame, text_col: str = "text") -> BigramModel:
 
     def add_words(table: pa.Table) -> pa.Table:
         bucket = table.column("bucket")[0].as_py()
-        rows = _gathered(table, WORD)
-        rows, words = _summed(rows, rows["word"])
+        rows = _gathered(table, WORD_PART)
+        rows, words = _summed(rows, rows["word"], wide=True)
         save(folder, f"words-{bucket}", words, rows)
         seen = rows[rows["n"] > 0]
         times = np.bincount(np.minimum(seen["preceding"], 5), minlength=5)[1:5]
