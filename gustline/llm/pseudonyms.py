@@ -14,7 +14,8 @@ import string
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from hashlib import blake2b
+from hashlib import blake2b, shake_256
+from ipaddress import AddressValueError, IPv6Address
 from math import isqrt
 
 import pyarrow as pa
@@ -33,10 +34,13 @@ class Permutation:
         self.size, self.left = size, isqrt(size - 1) + 1
         self.right = -(-size // self.left)
         self.key = blake2b(key, digest_size=32, person=name.encode()[:16]).digest()
+        self.length = self.left.bit_length() // 8 + 16  # of a round's output: it must reach every digit of a half
 
     def _mix(self, turn: int, half: int) -> int:
-        number = half.to_bytes(half.bit_length() // 8 + 1, "big")
-        return int.from_bytes(blake2b(bytes([turn]) + number, key=self.key, digest_size=48).digest(), "big")
+        number = bytes([turn]) + half.to_bytes(half.bit_length() // 8 + 1, "big")
+        if self.length <= 64:
+            return int.from_bytes(blake2b(number, key=self.key, digest_size=self.length).digest(), "big")
+        return int.from_bytes(shake_256(self.key + number).digest(self.length), "big")
 
     def _feistel(self, value: int, turns: Iterable[int], sign: int) -> int:
         while True:  # numbers outside the domain are permuted again until one falls inside
@@ -116,9 +120,18 @@ class Pseudonymiser:
             name, _, host = text.partition("@")
             return f"{self.characters('email', name)}@{host}" if any(c in _ALPHABETS for c in name) else None
         if kind == "secret":
-            start = text.index(text[-1]) + 1
-            new = self.characters("secret", text[start:-1].lower(), _HEXADECIMAL)
-            return text[:start] + (new if text[start:-1].islower() else new.upper()) + text[-1]
+            name, secret, end = SECRET_PARTS.fullmatch(text).groups()
+            lower = secret == secret.lower()
+            if re.fullmatch("[0-9a-fA-F]+", secret) and (lower or secret == secret.upper()):
+                new = self.characters("secret", secret.lower(), _HEXADECIMAL)
+                return name + (new if lower else new.upper()) + end
+            return name + self.characters("secret", secret) + end
+        if kind == "address6":
+            try:
+                number = int(IPv6Address(text))
+            except AddressValueError:
+                return None
+            return str(IPv6Address(self._permute("address6", 1 << 128, number))) if number > 1 else None
         if kind == "card":
             return self._digits("card", text, check=luhn_digit) if luhn_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1 else None
         if kind == "iban":
@@ -160,7 +173,7 @@ class Pseudonymiser:
         found: Counter = Counter()
 
         def swap(match: re.Match) -> str:
-            kind, value = match.lastgroup, match[0]
+            kind, value = next(k for k, v in match.groupdict().items() if v is not None), match[0]
             new = self.value(kind, value)
             if new is None:
                 return value
@@ -169,7 +182,10 @@ class Pseudonymiser:
 
         if "@" in text:
             text = EMAIL.sub(swap, text)
-        if "\"" in text or "'" in text:
+        if "::" in text or text.count(":") > 6:
+            text = ADDRESS6.sub(swap, text)
+        small = text.lower()
+        if any(name in small for name in ("token", "secret", "password", "key")):
             text = SECRET.sub(swap, text)
         out, done, start, tried, follows = [], 0, 0, 0, False
         while True:
@@ -204,8 +220,14 @@ class Pseudonymiser:
 
 
 EMAIL = re.compile(r"(?P<email>(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})")
-#: A quoted run of hexadecimal digits that is given to a name for keys.
-SECRET = re.compile(r"""(?P<secret>\b(?:token|secret|password|api[_-]?key|key)\b\s*[=:]\s*(?:"[0-9a-fA-F]{16,}"|'[0-9a-fA-F]{16,}'))""", re.IGNORECASE)
+#: Sixteen characters or more that are given to a name for keys: hexadecimal digits, or others with a digit among them.
+SECRET = re.compile(
+    r"""(?P<secret>\b(?:token|secret|password|api[_-]?key|key)\b\s*[=:]\s*(?P<mark>["']?)"""
+    r"""(?:[0-9a-f]{16,}|(?=[^\s"']*\d)[a-z0-9+/_.~-]{16,}={0,2})(?(mark)(?P=mark)|)(?![\w"']))""", re.IGNORECASE,
+)
+SECRET_PARTS = re.compile(r"""([^=:]*[=:]\s*["']?)(.*?)(["']?)""", re.DOTALL)
+#: Groups of an address of the longer form; the check comes with its pseudonym.
+ADDRESS6 = re.compile(r"(?P<address6>(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:]|\.\d))")
 #: What may not follow a value. After a hyphen, only another number may.
 _END = r"(?!\w|\.\d|-(?!\d+(?!\w)))"
 #: Kinds of numbers in the order in which they are tried: strict forms first, then cards in their usual groups, the
@@ -222,9 +244,11 @@ _FORMS = [
     ("card", r"\d{4}(?: \d{6} \d{4,5}|-\d{6}-\d{4,5})"),
     ("card", r"\d(?:[ -]?\d){12,18}"),
 ]
-READINGS = [(kind, re.compile(form + _END)) for kind, form in _FORMS]
+#: A date may also be followed by a time of day.
+_FORMS = [(kind, form + (rf"(?:(?=T\d\d:\d\d)|{_END})" if kind == "date" else _END)) for kind, form in _FORMS]
+READINGS = [(kind, re.compile(form)) for kind, form in _FORMS]
 #: Where a number of any kind may start.
-NUMBERS = re.compile(rf"(?=[\d+(A-Z])(?<![\w.+-])(?:{'|'.join(form for _, form in _FORMS)}){_END}")
+NUMBERS = re.compile(rf"(?=[\d+(A-Z])(?<![\w.+-])(?:{'|'.join(form for _, form in _FORMS)})")
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:

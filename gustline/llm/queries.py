@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,9 +38,12 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_path: str |
     return packing.pack(read_table(spark, tables_dir, "documents"), path)
 
 
-def private_data(spark: SparkSession, tables_dir: str, key: bytes = b"replace this key") -> DataFrame:
-    """All documents with pseudonyms for private values, and how many values of each kind they had."""
-    return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents"), key)
+def private_data(spark: SparkSession, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """All documents with pseudonyms for private values, and how many values of each kind they had.
+
+    Without a ``key``, a random one is used and forgotten: nobody can reverse the pseudonyms, and other runs give others.
+    """
+    return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents"), key or secrets.token_bytes(32))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,3 +72,29 @@ def test_tables(spark):
     assert [len(r.text) if r.text is not None else None for r in rows] == [None, 0, 14, 14, 200_000]
     assert rows[2] == rows[3] and rows[2].private_values == {"national": 1}
     assert pseudonymise(docs.limit(0), KEY).count() == 0
+
+
+def test_no_part_of_a_long_secret_stays():
+    there, back = Pseudonymiser(KEY), Pseudonymiser(KEY, backward=True)
+    for length in (40, 1024, 16_384):
+        secret = ("0123456789abcdef" * (length // 16 + 1))[:length]
+        new = there.replace(f'key = "{secret}"')[0]
+        same = sum(a == b for a, b in zip(new[7:-1], secret, strict=True))
+        assert same < length / 16 + 5 * length**0.5 / 4 + 5 and back.replace(new)[0] == f'key = "{secret}"'
+
+
+def test_secrets_addresses_and_times_in_other_forms():
+    # Invented values: secrets without quotes or not hexadecimal, a longer address, and a date with a time of day.
+    there, back = Pseudonymiser(KEY), Pseudonymiser(KEY, backward=True)
+    for text, private in {
+        "token=cf1d64a9a4cd9723e1f4eafc27395915": "cf1d64a9a4cd9723e1f4eafc27395915",
+        "password: 'Xk29-qqLm_77Zt0pWw'": "Xk29-qqLm_77Zt0pWw",
+        "API_KEY = QUJDREVGR0hJSktMTU5PUA12==": "QUJDREVGR0hJSktMTU5PUA12",
+        "from 2001:db8:85a3::8a2e:370:7334 today": "2001:db8:85a3::8a2e:370:7334",
+        "born 1987-02-28T10:00:00Z": "1987-02-28",
+    }.items():
+        new, found = there.replace(f"x {text} y")
+        assert private not in new and sum(found.values()) == 1, text
+        assert back.replace(new)[0] == f"x {text} y"
+    for text in ("the key: understandingly", "at 10:20:30", "std::vector", "a token = short1", "::"):
+        assert there.replace(text) == (text, {})
