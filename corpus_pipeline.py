@@ -7,6 +7,7 @@ next stage's documents.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +41,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return drop_near_duplicates(docs)
 
 
-def without_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with pseudonyms for private values."""
-    return pseudonymise(docs, b"replace this key").select(*docs.columns)
+def without_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str, key: bytes | None = None) -> DataFrame:
+    """All documents, with pseudonyms for private values.
+
+    Without a ``key``, a random one links equal values within this run only, and nobody can reverse it.
+    """
+    return pseudonymise(docs, key or secrets.token_bytes(32)).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
