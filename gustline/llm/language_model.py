@@ -22,8 +22,8 @@ from .bpe import chunks
 from .words import mix, word_hashes
 
 START, END = np.uint64(1), np.uint64(2)
-#: Characters of text for each bucket of pairs: about 40 MB of counts.
-BUCKET_TEXT = 1 << 25
+#: Characters of text for each bucket of pairs: about 20 MB of counts.
+BUCKET_TEXT = 1 << 24
 #: Text that a task counts before it passes its sums on.
 COUNTED_TEXT = 16 << 20
 
@@ -55,12 +55,13 @@ def _wide(kind: np.dtype) -> np.dtype:
 def _summed(rows: np.ndarray, key: np.ndarray, wide: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """One row for each key in order, with its numbers added up, if ``wide`` in 64 bits; and the sorted keys."""
     order = np.argsort(key)
-    key, rows = key[order], rows[order]
+    key = key[order]
     first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.empty(0, np.int64)
-    out = rows[first].astype(_wide(rows.dtype)) if wide else rows[first]
-    for name in rows.dtype.names:
+    out = rows[order[first]]
+    out = out.astype(_wide(rows.dtype)) if wide else out
+    for name in rows.dtype.names:  # one field at a time, as a sorted copy of all rows would double the memory
         if name not in ("before", "word") and len(first):
-            out[name] = np.add.reduceat(rows[name], first, dtype=out.dtype[name])
+            out[name] = np.add.reduceat(rows[name][order], first, dtype=out.dtype[name])
     return out, key[first]
 
 
@@ -69,7 +70,9 @@ def dealt(rows: np.ndarray, key: np.ndarray, bits: int) -> pa.RecordBatch:
     bucket = (key >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(key), np.int64)
     edges = np.searchsorted(bucket, np.arange((1 << bits) + 1))
     used = np.flatnonzero(np.diff(edges))
-    return pa.RecordBatch.from_arrays([pa.array(used), pa.array([rows[edges[i] : edges[i + 1]].tobytes() for i in used.tolist()], pa.binary())], ["bucket", "rows"])
+    offsets = np.append(edges[used], len(rows)) * rows.itemsize  # buckets follow one another, so the rows serve as they are
+    values = pa.Array.from_buffers(pa.binary(), len(used), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(rows)])
+    return pa.RecordBatch.from_arrays([pa.array(used), values], ["bucket", "rows"])
 
 
 def _gathered(table: pa.Table, kind: np.dtype) -> np.ndarray:
@@ -190,7 +193,9 @@ def train(texts: DataFrame, text_col: str = "text") -> BigramModel:
         def passed_on() -> Iterator[pa.RecordBatch]:
             rows = np.concatenate(held)
             held.clear()
-            yield dealt(*_summed(rows, _pair_key(rows["before"], rows["word"])), bits)
+            summed = _summed(rows, _pair_key(rows["before"], rows["word"]))
+            del rows
+            yield dealt(*summed, bits)
 
         for _, some in chunks(batches, 0, COUNTED_TEXT // 4):
             before, now, _ = tokens(some)

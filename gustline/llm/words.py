@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 #: Characters hashed at once; this takes some 50 bytes for each.
-AT_ONCE = 1 << 21
+AT_ONCE = 1 << 20
 _ODD = 0x9E3779B97F4A7C15
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LETTERS = np.random.default_rng(7).integers(1, 1 << 62, 256, dtype=np.uint64)
