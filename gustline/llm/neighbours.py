@@ -212,6 +212,16 @@ def _blocks(queries: DataFrame) -> DataFrame:
     return queries.mapInArrow(pack, "query_ids binary, queries binary")
 
 
+def _pairs(blocks: DataFrame, index: DataFrame) -> DataFrame:
+    """Every block of queries beside every shard: both are dealt over a grid, one along its rows, one along its columns."""
+    own = lambda column, size: F.pmod(F.xxhash64(column), F.lit(size)).cast("int")
+    along = lambda size: F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
+    blocks = blocks.withColumn("across", own("query_ids", GRID[0])).withColumn("down", along(GRID[1]))
+    shards = index.withColumn("down", own("shard", GRID[1])).withColumn("across", along(GRID[0]))
+    # Spark's estimates leave out the copies, so it would broadcast far more than its limit, through the driver's memory.
+    return blocks.join(shards.hint("merge"), ["across", "down"]).select("query_ids", "queries", "ids", "vectors", "graph")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``count`` vectors found to have the largest inner product with each query: query_id, rank from 1, ``id_col``, score.
 
@@ -230,12 +240,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, id_col: str
     rows = stored(_usable(queries, id_col, vector_col), "queries")
     asked = stored(rows.groupBy("vector").agg(F.min("id").alias("asked"), F.count("*").alias("copies")), "asked")
 
-    # The queries meet all shards, block by block: both sides are dealt over a grid, one along its rows, one along its columns.
-    own = lambda column, size: F.pmod(F.xxhash64(column), F.lit(size)).cast("int")
-    along = lambda size: F.explode(F.sequence(F.lit(0), F.lit(size - 1)))
-    blocks = _blocks(asked.select("asked", "vector")).withColumn("across", own("query_ids", GRID[0])).withColumn("down", along(GRID[1]))
-    shards = index.withColumn("down", own("shard", GRID[1])).withColumn("across", along(GRID[0]))
-    pairs = blocks.join(shards, ["across", "down"]).select("query_ids", "queries", "ids", "vectors", "graph")
+    pairs = _pairs(_blocks(asked.select("asked", "vector")), index)
     found = pairs.mapInArrow(_search(count), "asked long, point long, score double")
 
     def best(df: DataFrame, column: str) -> DataFrame:

@@ -45,3 +45,11 @@ def test_finds_nearly_all_over_several_shards(spark, monkeypatch):
         assert np.allclose([s for *_, s in sorted(found)], [scores[i] for _, i, _ in sorted(found)])
         common += len(set(best) & {i for _, i, _ in found})
     assert common >= 0.95 * 20 * len(got)
+
+
+def test_queries_meet_every_shard_without_a_broadcast(spark):
+    blocks = spark.createDataFrame([(bytes([i]), b"q") for i in range(5)], "query_ids binary, queries binary")
+    index = spark.createDataFrame([(i, bytes([i]), b"v", b"g") for i in range(40)], "shard int, ids binary, vectors binary, graph binary")
+    pairs = neighbours._pairs(blocks, index)
+    assert sorted((r.query_ids[0], r.ids[0]) for r in pairs.collect()) == [(i, j) for i in range(5) for j in range(40)]
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
