@@ -1,8 +1,12 @@
 import datetime as dt
 import json
 import os
+from glob import glob
+
+import pyarrow.parquet as pq
 
 from gustline.operators.decode import decode_observations
+from gustline.plans import jobs
 from gustline.sources.tables import stream_topic
 from gustline.streaming.averages import read_averages, run_append_averages, run_averages_stream
 
@@ -81,3 +85,13 @@ def test_live_stream_picks_up_new_segments(spark, tmp_path):
         query.stop()
     got = {r["window_start"]: r["avg_temperature_c"] for r in read_averages(averages_table(spark, str(tmp_path / "table"))).collect()}
     assert got[dt.datetime(2024, 1, 3)] == 9.0 and len(got) == 3
+
+
+def test_replayed_topic_files_can_be_shared_among_tasks(spark, tmp_path):
+    # Records made up for the test, with values that do not compress; all are unreadable as observations.
+    value = "cast(uuid() || uuid() || uuid() || uuid() as binary) AS value"
+    rows = spark.range(40000).selectExpr("cast(null as binary) AS key", value, "0 AS partition", "8 * id AS offset", "timestamp'2026-03-01 12:00:00' AS timestamp", "1 AS batch")
+    jobs._averages_after_each(rows, 1, str(tmp_path))
+    files = [pq.ParquetFile(f).metadata for f in glob(str(tmp_path / "topic" / "*.parquet"))]
+    assert sum(f.num_rows for f in files) == 40000
+    assert max(f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) < 20000
