@@ -18,6 +18,7 @@ a bucket, but neither the memory of a task nor its time does.
 from __future__ import annotations
 
 import hashlib
+import os
 from collections.abc import Iterable, Iterator
 from math import ceil, log, log1p
 
@@ -30,7 +31,7 @@ from ..operators.graph import component_roots
 from ..operators.skew import join_groups
 from ..session import new_run_folder
 from .bpe import chunks
-from .skew import matching_rows
+from .skew import matching_rows, possible_rows
 from .words import mix, runs, word_hashes
 
 #: How often a pair at the limit of similarity may share no band, and so go unseen. More similar pairs do so far more rarely.
@@ -104,8 +105,11 @@ def _documents(docs: DataFrame, size: int, first: tuple[int, int], id_col: str,
     return texts.mapInArrow(describe, f"id {kind}, text_hash long, class binary, n long, bands array<long>")
 
 
-def _sets(texts: DataFrame, size: int) -> DataFrame:
-    """Shingle sets of (class, text) rows, one for each class; texts that merely share an id with it are left out."""
+def _sets(texts: DataFrame, size: int, parts: int) -> DataFrame:
+    """Shingle sets of (class, text) rows, one for each class, dealt into ``parts`` by class.
+
+    Texts that merely share an id with a class are left out.
+    """
 
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, some in chunks(batches):
@@ -114,22 +118,19 @@ def _sets(texts: DataFrame, size: int) -> DataFrame:
             own = pa.array([_digest(s) == c for s, c in zip(sets, rows.column(0).to_pylist(), strict=True)], pa.bool_())
             yield pa.RecordBatch.from_arrays([rows.column(0).filter(own), pa.array(sets, pa.binary()).filter(own)], ["class", "shingles"])
 
-    return texts.select("class", "text").mapInArrow(collect, "class binary, shingles binary").groupBy("class").agg(F.first("shingles").alias("shingles"))
+    found = texts.select("class", "text").mapInArrow(collect, "class binary, shingles binary")
+    return found.repartition(parts, "class").groupBy("class").agg(F.first("shingles").alias("shingles"))
 
 
 def _further_bands(sets: DataFrame, rows: int, count: int) -> DataFrame:
-    """Buckets of a longer sketch."""
+    """Bands of a longer sketch."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [bands(np.frombuffer(x.as_buffer(), np.uint64), rows, count).view(np.int64) for x in batch.column(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], ["class", "n", "bands"])
-
-    return _buckets(sets.select("class", "n", "shingles").mapInArrow(describe, "class binary, n long, bands array<long>"))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), batch.column(3), pa.array(found, pa.list_(pa.int64()))], ["class", "n", "known", "bands"])
 
-
-def _buckets(classes: DataFrame) -> DataFrame:
-    return classes.select("class", "n", F.explode("bands").alias("bucket"))
+    return sets.select("class", "n", "shingles", "known").mapInArrow(describe, "class binary, n long, known binary, bands array<long>")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -199,6 +200,14 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def stored_by_class(df: DataFrame, name: str) -> DataFrame:
+        """Stored in buckets, so that joins by class move the other side only."""
+        table = f"{os.path.basename(folder)}_{name}".replace("-", "_")
+        df.write.bucketBy(parts, "class").sortBy("class").option("path", f"{folder}/{name}").saveAsTable(table)
+        return spark.table(table)
+
     steps = sketches(percent)
     rows = stored(_documents(docs, shingle, steps[0], id_col, text_col), "rows")
     classes = stored(
@@ -206,22 +215,27 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         "classes",
     )
     close = 100 * F.least("n", "m") >= percent * F.greatest("n", "m")  # sets of other sizes cannot be similar
-    buckets, sets = _buckets(classes), None
+    # ``known`` is the component that a class is known to belong to.
+    banded, sets = classes.select("class", "n", F.col("class").alias("known"), "bands"), None
     for turn in range(len(steps)):
+        # Most buckets have one member. Only their numbers move, to tell which are shared.
+        shared = stored(banded.select(F.explode("bands").alias("bucket")).groupBy("bucket").count().where("count > 1").select("bucket"), f"shared-{turn}")
+        buckets = banded.select("class", "n", "known", F.explode("bands").alias("bucket"))
+        buckets = possible_rows(buckets, F.col("bucket"), shared).where("possible").drop("possible")
         # Of each bucket, the member that comes first in one order of all classes is compared with the others.
-        first = F.min(F.struct(F.xxhash64(F.lit(turn), "class").alias("h"), "class", "n")).alias("first")
+        first = F.min(F.struct(F.xxhash64(F.lit(turn), "class").alias("h"), "class", "n", "known")).alias("first")
         volume = [F.sum("n").alias("volume")] if turn + 1 == len(steps) else []
         groups = stored(buckets.groupBy("bucket").agg(first, F.count("*").alias("size"), *volume).where("size > 1"), f"groups-{turn}")
         buckets = stored(buckets.join(groups, "bucket"), f"buckets-{turn}")
         if sets is None:
-            # Stored, so that Spark knows its size and sends few members to the texts instead of all texts to them.
             members = stored(buckets.select("class").distinct().join(classes.select("class", "best.*"), "class"), "members")
             texts = docs.select(F.col(id_col).alias("own"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("own_hash"))
+            texts = possible_rows(texts, F.xxhash64("own", "own_hash"), members.select(F.xxhash64("id", "text_hash"))).where("possible")
             same = F.col("id").eqNullSafe(F.col("own")) & (F.col("text_hash") == F.col("own_hash"))
-            sets = stored(_sets(members.join(texts, same), shingle), "sets")
+            sets = stored_by_class(_sets(members.join(texts, same), shingle, parts), "sets")
             edges = sets.select(F.col("class").alias("a"), F.col("class").alias("b")).limit(0)
-        stars = buckets.select(F.col("first.class").alias("a"), F.col("first.n").alias("n"), F.col("class").alias("b"), F.col("n").alias("m"))
-        links = stored(_similar(stars.where("a != b").where(close).select("a", "b").distinct(), sets, percent), f"stars-{turn}")
+        stars = buckets.where("first.known != known").select(F.col("first.class").alias("a"), F.col("first.n").alias("n"), F.col("class").alias("b"), F.col("n").alias("m"))
+        links = stored(_similar(stars.where(close).select("a", "b").distinct(), sets, percent), f"stars-{turn}")
         edges = stored(component_roots(edges.union(links)), f"roots-{turn}").select(F.col("node").alias("a"), F.col("root").alias("b"))
         roots = edges.select(F.col("a").alias("class"), F.col("b").alias("root"))
 
@@ -230,17 +244,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         parted = labelled.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
         labelled = stored(labelled.join(stored(parted.select("bucket"), f"parted-{turn}"), "bucket"), f"open-{turn}")
         small = F.col("size") <= SMALL_BUCKET
-        left = labelled.where(small).select("bucket", F.col("class").alias("a"), "n", F.col("root").alias("root_a"))
-        right = labelled.where(small).select("bucket", F.col("class").alias("b"), F.col("n").alias("m"), F.col("root").alias("root_b"))
+        others = labelled.where(small & (F.col("class") != F.col("first.class")))  # the first has met all of them
+        left = others.select("bucket", F.col("class").alias("a"), "n", F.col("root").alias("root_a"))
+        right = others.select("bucket", F.col("class").alias("b"), F.col("n").alias("m"), F.col("root").alias("root_b"))
         across = left.join(right, "bucket").where("a < b AND root_a != root_b").where(close).select("a", "b").distinct()
         edges = edges.union(stored(_similar(across, sets, percent), f"across-{turn}"))
-        large = labelled.where(~small).select("class", "n").distinct()
+        large = labelled.where(~small).select("class", "n", F.col("root").alias("known")).distinct()
         if large.isEmpty():
             break
         if turn + 1 < len(steps):
             # From here on only these classes matter, so the other sets need not move again.
-            sets = stored(large.join(sets.select("class", "shingles"), "class"), f"sets-{turn + 1}")
-            buckets = _further_bands(sets, *steps[turn + 1])
+            sets = stored_by_class(large.join(sets.select("class", "shingles"), "class"), f"sets-{turn + 1}")
+            banded = stored(_further_bands(sets, *steps[turn + 1]), f"bands-{turn + 1}")
         else:
             crowded = labelled.where(~small).select("bucket", "volume", "class", "root").join(sets.select("class", "shingles"), "class")
             edges = edges.union(stored(_linked_within(crowded, percent), "crowded"))

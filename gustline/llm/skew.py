@@ -1,12 +1,18 @@
-"""Finding the documents again that a decision names."""
+"""Finding the rows again that a decision names, without moving the others."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import new_run_folder
 
+#: Bits in one map of ``bitmap_construct_agg``.
+MAP_BITS = 1 << 15
+#: Bits for each key. One in so many other rows passes as well.
+BITS_PER_KEY = 16
+
+
 def free_name(columns: list[str], wish: str) -> str:
     """``wish``, with underscores before it until no column is called so."""
     taken = {c.lower() for c in columns}
@@ -15,6 +21,24 @@ def free_name(columns: list[str], wish: str) -> str:
     return wish
 
 
+def possible_rows(rows: DataFrame, hashed: Column, keys: DataFrame, name: str = "possible") -> DataFrame:
+    """``rows`` with a column ``name``, which is false where ``hashed`` is certainly none of the ``keys``.
+
+    ``keys`` is a stored table with one column of 64-bit hashes. They become maps of bits, two bytes for each key, which go
+    to all tasks, so that a later join need not move rows that it would leave out.
+    """
+    place, bits, number = (free_name(rows.columns, wish) for wish in ("place", "bits", "map_number"))
+    size = (keys.count() * BITS_PER_KEY // MAP_BITS + 1) * MAP_BITS
+    spot = F.pmod(F.col(keys.columns[0]), F.lit(size).cast("long"))
+    maps = keys.select(F.shiftright(spot, 15).alias(number), spot.bitwiseAND(MAP_BITS - 1).alias(place))
+    maps = maps.groupBy(number).agg(F.bitmap_construct_agg(place).alias(bits))
+    placed = rows.withColumn(place, F.pmod(hashed, F.lit(size).cast("long"))).withColumn(number, F.shiftright(place, 15))
+    within = F.col(place).bitwiseAND(MAP_BITS - 1)
+    byte = F.conv(F.hex(F.substring(F.col(bits), (F.shiftright(within, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, within.bitwiseAND(7).cast("int")) == 1, F.lit(False))
+    return placed.join(F.broadcast(maps), number, "left").select(*rows.columns, found.alias(name))
+
+
 def matching_rows(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` that are ``chosen``, by id and by a hash of their text.
 

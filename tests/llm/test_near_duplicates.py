@@ -4,9 +4,11 @@ import re
 import numpy as np
 import pytest
 from pyspark.sql import GroupedData
+from pyspark.sql import functions as F
 
 from gustline.llm import near_duplicates as module
 from gustline.llm.near_duplicates import near_duplicates, sketch
+from gustline.llm.skew import possible_rows
 from gustline.llm.words import word_hashes
 
 
@@ -110,3 +112,13 @@ def test_word_hashes_follow_words():
     hashes, counts = word_hashes(["A b\x0bA", "", "a\xa0b", "b a "])
     assert counts.tolist() == [3, 0, 1, 2]
     assert hashes[0] == hashes[2] == hashes[5] and hashes[1] == hashes[4] and len(set(hashes.tolist())) == 3
+
+
+def test_rows_that_no_key_names_stay_out_of_joins(spark, tmp_path):
+    spark.range(0, 60000, 3).selectExpr("xxhash64(id) AS key").write.parquet(str(tmp_path / "keys"))
+    keys, rows = spark.read.parquet(str(tmp_path / "keys")), spark.range(60000).selectExpr("id", "id AS place")
+    marked = possible_rows(rows, F.xxhash64("id"), keys)
+    assert marked.columns == ["id", "place", "possible"]
+    assert marked.where("id % 3 = 0 AND possible").count() == 20000
+    assert 0 < marked.where("id % 3 != 0 AND possible").count() < 4000
+    assert possible_rows(rows, F.xxhash64("id"), keys.limit(0)).where("possible").count() == 0
