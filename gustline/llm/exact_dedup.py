@@ -95,5 +95,5 @@ def deduplicate(docs: DataFrame, index: DigestIndex, batch: str | None = None, i
 
 def drop_copies(docs: DataFrame, index: DigestIndex, batch: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay by ``deduplicate``, with all their columns."""
-    kept = deduplicate(docs, index, batch, id_col, text_col).where("kept")
-    return matching_rows(docs, kept.select(F.col(id_col).alias("id"), "text_hash"), id_col, text_col)
+    decided = deduplicate(docs, index, batch, id_col, text_col)
+    return matching_rows(docs, decided.select(F.col(id_col).alias("id"), "text_hash", "kept"), id_col, text_col)

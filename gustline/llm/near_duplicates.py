@@ -225,7 +225,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
         # Of each bucket, the member that comes first in one order of all classes is compared with the others.
         first = F.min(F.struct(F.xxhash64(F.lit(turn), "class").alias("h"), "class", "n", "known")).alias("first")
         volume = [F.sum("n").alias("volume")] if turn + 1 == len(steps) else []
-        groups = stored(buckets.groupBy("bucket").agg(first, F.count("*").alias("size"), *volume).where("size > 1"), f"groups-{turn}")
+        several = (F.min("known") != F.max("known")).alias("several")  # otherwise all members are linked already
+        groups = stored(buckets.groupBy("bucket").agg(first, F.count("*").alias("size"), several, *volume).where("several").drop("several"), f"groups-{turn}")
         buckets = stored(buckets.join(groups, "bucket"), f"buckets-{turn}")
         if sets is None:
             members = stored(buckets.select("class").distinct().join(classes.select("class", "best.*"), "class"), "members")
@@ -279,5 +280,5 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, i
 
     Rows that agree in id and text count as one, also those without words.
     """
-    kept = near_duplicates(docs, shingle, percent, id_col, text_col).where("kept")
-    return matching_rows(docs, kept.select(F.col(id_col).alias("id"), "text_hash"), id_col, text_col)
+    decided = near_duplicates(docs, shingle, percent, id_col, text_col)
+    return matching_rows(docs, decided.select(F.col(id_col).alias("id"), "text_hash", "kept"), id_col, text_col)

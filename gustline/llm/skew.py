@@ -39,17 +39,21 @@ def possible_rows(rows: DataFrame, hashed: Column, keys: DataFrame, name: str =
     return placed.join(F.broadcast(maps), number, "left").select(*rows.columns, found.alias(name))
 
 
-def matching_rows(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of ``docs`` that are ``chosen``, by id and by a hash of their text.
+def matching_rows(docs: DataFrame, decided: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The rows of ``docs`` that are kept, by id and by a hash of their text.
 
-    ``chosen`` has the columns id and text_hash (xxhash64). Of rows that agree in both, one is returned.
+    ``decided`` has the columns id, text_hash (xxhash64) and kept, and a row for each of ``docs``. Of rows that agree in id
+    and text, one is returned if any is kept. Texts move only if they may be among those that are not kept.
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "chosen")
-    own_id, own_hash, other_id, other_hash = (free_name(docs.columns, name) for name in ("own_id", "own_hash", "chosen_id", "chosen_hash"))
-    chosen.select(F.col("id").alias(other_id), F.col("text_hash").alias(other_hash)).distinct().write.parquet(folder)
-    chosen = spark.read.parquet(folder)
+    own_id, own_hash, other_id, other_hash, doubtful = (free_name(docs.columns, name) for name in ("own_id", "own_hash", "chosen_id", "chosen_hash", "doubtful"))
+    decided.select(F.col("id").alias(other_id), F.col("text_hash").alias(other_hash), "kept").distinct().write.parquet(folder)
+    decided = spark.read.parquet(folder)
     keyed = docs.withColumns({own_hash: F.xxhash64(text_col), own_id: F.col(id_col)})
-    found = keyed.join(chosen, F.col(own_id).eqNullSafe(F.col(other_id)) & (F.col(own_hash) == F.col(other_hash)), "left_semi")
+    dropped = decided.where("NOT kept").select(F.xxhash64(other_id, other_hash).alias("key"))
+    keyed = possible_rows(keyed, F.xxhash64(own_id, own_hash), dropped, doubtful)
+    same = F.col(own_id).eqNullSafe(F.col(other_id)) & (F.col(own_hash) == F.col(other_hash))
+    found = keyed.where(~F.col(doubtful)).union(keyed.where(doubtful).join(decided.where("kept").drop("kept"), same, "left_semi"))
     ids = docs.groupBy(id_col).count().where("count > 1").limit(1)
     if not ids.isEmpty():  # ids repeat, so rows may too
         found = found.dropDuplicates([own_id, own_hash])

@@ -61,3 +61,18 @@ def test_clashing_names_and_repeated_ids(spark, tmp_path):
     docs = spark.createDataFrame([(1, "a b c", 5, "k", "o"), (1, "abc", 6, "l", "p"), (2, "z", 7, "m", "q")], "doc_id long, text string, _id int, _key string, own_id string")
     kept = drop_copies(docs, DigestIndex(spark, str(tmp_path / "index"))).orderBy("doc_id").collect()
     assert [tuple(r) for r in kept] == [(1, "a b c", 5, "k", "o"), (2, "z", 7, "m", "q")]
+
+
+def test_texts_that_stay_do_not_move(spark, tmp_path, monkeypatch):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "concat('text ', id % 1980) AS text")
+    join, moved = type(docs).join, []
+
+    def counted(left, right, on=None, how=None):
+        if how == "left_semi":
+            moved.append(left.count())
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(type(docs), "join", counted)
+    kept = drop_copies(docs, DigestIndex(spark, str(tmp_path / "index")))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(1980))
+    assert 20 <= sum(moved) < 400
